@@ -11,7 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strata.operators import entities as _entities
+from strata.operators import proposals as _proposals
 from strata.operators import report as _report
+from strata.operators import sheets as _sheets
 from strata.operators import scopes as _scopes
 from strata.sources import Tables
 
@@ -60,3 +63,105 @@ def inheritance_source_counts(spark: SparkSession, root: str) -> DataFrame:
 def approx_scopes_per_client(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct live scopes per client."""
     return _report.scopes_per_client(_t(spark, root))
+
+
+# Sheets: loading, checks, validation ------------------------------------------
+
+def load_sheet_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Sheet rows read with the declared all-text schema and numbered per sheet."""
+    return _sheets.load_sheet_rows(_t(spark, root).sheet_rows)
+
+
+def check_sheet_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Header names of every upload labelled match, missing or extra."""
+    return _sheets.check_sheet_columns(_t(spark, root).sheet_uploads)
+
+
+def sheet_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Total, empty and kept rows per sheet."""
+    return _sheets.sheet_row_counts(_t(spark, root).sheet_rows)
+
+
+def sheet_row_flags(spark: SparkSession, root: str) -> DataFrame:
+    """The fourteen validation flags of every kept row."""
+    return _sheets.sheet_row_flags(_t(spark, root))
+
+
+def sheet_error_report(spark: SparkSession, root: str) -> DataFrame:
+    """Failed rules of every kept row, ordered."""
+    return _sheets.sheet_error_report(_t(spark, root))
+
+
+def duplicate_sheet_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Rows loaded more than once into a sheet."""
+    return _sheets.duplicate_sheet_rows(_t(spark, root).sheet_rows)
+
+
+def sheet_ticket_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Sheets, kept rows and failing rows per ticket."""
+    return _sheets.sheet_ticket_summary(_t(spark, root))
+
+
+def ambiguous_entity_names(spark: SparkSession, root: str) -> DataFrame:
+    """Names that identify several active clients, or plans within a client."""
+    return _entities.ambiguous_entity_names(_t(spark, root))
+
+
+def resolve_sheet_entities(spark: SparkSession, root: str) -> DataFrame:
+    """Level, entity and procedure of every kept sheet row."""
+    return _entities.resolve_sheet_entities(_t(spark, root))
+
+
+def treatment_procedure_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Procedure key and key status of every catalog code."""
+    return _entities.treatment_procedure_keys(_t(spark, root))
+
+
+def procedure_key_collisions(spark: SparkSession, root: str) -> DataFrame:
+    """Procedure keys shared by several codes, with their use in offers and sheets."""
+    return _entities.procedure_key_collisions(_t(spark, root))
+
+
+def derive_sheet_settings(spark: SparkSession, root: str) -> DataFrame:
+    """Eight proposed values per kept sheet row."""
+    return _proposals.derive_sheet_settings(_t(spark, root))
+
+
+def melt_sheet_settings(spark: SparkSession, root: str) -> DataFrame:
+    """One proposed value per resolved row and setting."""
+    return _proposals.melt_sheet_settings(_t(spark, root))
+
+
+def conflicting_sheet_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Keys a sheet sets to different values."""
+    return _proposals.conflicting_sheet_keys(_t(spark, root))
+
+
+def quarantine_sheet_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted and rejected kept rows, with the reason."""
+    return _proposals.quarantine_sheet_rows(_t(spark, root))
+
+
+def stored_setting_values(spark: SparkSession, root: str) -> DataFrame:
+    """Stored value at exactly each proposed configuration key."""
+    return _proposals.stored_setting_values(_t(spark, root))
+
+
+def effective_setting_values(spark: SparkSession, root: str) -> DataFrame:
+    """Inherited value and source level at each proposed configuration key."""
+    return _proposals.effective_setting_values(_t(spark, root))
+
+
+def current_tier_amounts(spark: SparkSession, root: str) -> DataFrame:
+    """Live amount on the active tier for each proposed tier key."""
+    return _proposals.current_tier_amounts(_t(spark, root))
+
+
+def diff_changes_stored(spark: SparkSession, root: str) -> DataFrame:
+    """Proposals that differ from the stored value."""
+    return _proposals.diff_changes_stored(_t(spark, root))
+
+
+def diff_changes_effective(spark: SparkSession, root: str) -> DataFrame:
+    """Proposals that differ from the inherited effective value."""
+    return _proposals.diff_changes_effective(_t(spark, root))
