@@ -40,11 +40,4 @@ scopes AS (
     WHERE o.procedure_id IS NOT NULL
   ) six
 ),
-resolved AS (
-  SELECT level, entity_id, procedure_id, setting_id, setting_value, modified_reason FROM (
-    SELECT *, row_number() OVER (
-      PARTITION BY level, entity_id, procedure_id, setting_id
-      ORDER BY date_modified DESC, setting_value DESC NULLS LAST) AS rn
-    FROM setting_overrides) r
-  WHERE rn = 1
-),
+-- include: _resolved

@@ -55,8 +55,9 @@ def derive_settings(rows: DataFrame) -> DataFrame:
 def derive_sheet_settings(t: Tables) -> DataFrame:
     """The eight proposed values of every distinct kept sheet row."""
     return (derive_settings(kept_rows(t.sheet_rows))
-            .select("sheet_id", "line_no", *CONFIG_SETTINGS.values(), *TIER_SETTINGS.values(),
-                    "is_bad"))
+            .select("sheet_id", "line_no", "show_incentives", "provider_type",
+                    "percentage_of_savings", "maximum_incentive_amount",
+                    "minimum_incentive_amount", *TIER_SETTINGS.values(), "is_bad"))
 
 
 def melt_rows(resolved: DataFrame, catalog: DataFrame) -> DataFrame:
