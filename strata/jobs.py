@@ -9,13 +9,24 @@ the parameters explicitly.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from strata.operators import audit as _audit
+from strata.operators import builds as _builds
+from strata.operators import deploy as _deploy
 from strata.operators import entities as _entities
 from strata.operators import proposals as _proposals
 from strata.operators import report as _report
 from strata.operators import sheets as _sheets
 from strata.operators import scopes as _scopes
+from strata.plans import deploy as _deploy_plan
+from strata.plans import imports as _imports
+from strata.plans import reporting as _reporting
+from strata.plans import storage as _storage
+from strata.session import work_dir
 from strata.sources import Tables
 
 
@@ -165,3 +176,314 @@ def diff_changes_stored(spark: SparkSession, root: str) -> DataFrame:
 def diff_changes_effective(spark: SparkSession, root: str) -> DataFrame:
     """Proposals that differ from the inherited effective value."""
     return _proposals.diff_changes_effective(_t(spark, root))
+
+
+# Ledger, deploy and rollback ---------------------------------------------------
+
+# Actor and time stamped by the jobs below; the operators take them as arguments.
+JOB_ACTOR = "strata"
+JOB_TIME = dt.datetime(2027, 1, 1)
+
+
+def largest_build(t: Tables) -> int:
+    """The build with the most change rows (smallest id on ties): the default subject
+    of the single-build views."""
+    row = (t.build_changes.groupBy("build_id").agg(F.count(F.lit(1)).alias("n"))
+           .orderBy(F.desc("n"), "build_id").limit(1).collect())
+    return int(row[0]["build_id"]) if row else 0
+
+
+def first_pending_build(t: Tables) -> int:
+    """The smallest build id that is not deployed."""
+    row = (_builds.headers(t.change_builds).filter(~F.col("is_deployed"))
+           .agg(F.min("build_id").alias("b")).collect())
+    return int(row[0]["b"] or 0)
+
+
+def last_deployed_build(t: Tables) -> int:
+    """The deployed build with the latest deploy time (largest id on ties)."""
+    row = (_builds.headers(t.change_builds).filter(F.col("is_deployed"))
+           .orderBy(F.desc_nulls_last("date_last_deployed"), F.desc("build_id")).limit(1)
+           .collect())
+    return int(row[0]["build_id"]) if row else 0
+
+
+def first_complete_sheet(t: Tables) -> tuple[int, str | None]:
+    """The smallest sheet_id whose header holds every column, with its ticket
+    (the upload's, else the smallest on its rows)."""
+    ok = _sheets.sheets_with_all_columns(t.sheet_uploads)
+    row = ok.agg(F.min("sheet_id").alias("s")).collect()
+    sid = int(row[0]["s"] or 0)
+    up = t.sheet_uploads.filter(F.col("sheet_id") == sid).select("ticket").collect()
+    ticket = up[0]["ticket"] if up else None
+    if ticket is None:
+        r = (t.sheet_rows.filter(F.col("sheet_id") == sid).agg(F.min("ticket").alias("k"))
+             .collect())
+        ticket = r[0]["k"]
+    return sid, ticket
+
+
+def classify_change_operations(spark: SparkSession, root: str) -> DataFrame:
+    """Insert, update or delete of every change row, and whether the stored id agrees."""
+    return _builds.classify_change_operations(_t(spark, root).build_changes)
+
+
+def build_operation_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Insert, update and delete counts per build."""
+    return _builds.build_operation_counts(_t(spark, root))
+
+
+def pending_builds(spark: SparkSession, root: str) -> DataFrame:
+    """Builds never deployed or rolled back, with size and age."""
+    return _builds.pending_builds(_t(spark, root))
+
+
+def build_ledger_consistency(spark: SparkSession, root: str) -> DataFrame:
+    """Headers whose flags and dates contradict each other or their detail."""
+    return _builds.build_ledger_consistency(_t(spark, root))
+
+
+def scope_change_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every deployed change per key in time order."""
+    return _builds.scope_change_history(_t(spark, root))
+
+
+def build_detail_view(spark: SparkSession, root: str) -> DataFrame:
+    """The largest build's change rows with names, ticket and external ids."""
+    t = _t(spark, root)
+    return _builds.build_detail_view(t, largest_build(t))
+
+
+def setting_upsert_feed(spark: SparkSession, root: str) -> DataFrame:
+    """The ordered upsert feed of the largest build's configuration changes."""
+    t = _t(spark, root)
+    return _builds.setting_upsert_feed(t, largest_build(t))
+
+
+def build_summary_counts(spark: SparkSession, root: str) -> DataFrame:
+    """The largest build's rows counted by level, entity and treatment."""
+    t = _t(spark, root)
+    return _builds.build_summary_counts(t, largest_build(t))
+
+
+def tier_amount_actions(spark: SparkSession, root: str) -> DataFrame:
+    """Tier actions of the largest build."""
+    t = _t(spark, root)
+    d = t.build_changes.filter(F.col("build_id") == largest_build(t))
+    return _deploy.tier_actions(d, t).select(
+        "entity_id", "procedure_id", "setting_id", "tier_id", "amount_live", "amount_new",
+        "action")
+
+
+def apply_setting_overrides(spark: SparkSession, root: str) -> DataFrame:
+    """Next override table after the largest build's configuration changes."""
+    t = _t(spark, root)
+    b = largest_build(t)
+    d = t.build_changes.filter(F.col("build_id") == b)
+    nxt = _deploy.apply_settings(t.setting_overrides, d, _audit.header_ticket(t, b), JOB_ACTOR,
+                                 JOB_TIME)
+    return nxt.select("level", "entity_id", "procedure_id", "setting_id", "setting_value",
+                      "modified_reason")
+
+
+def apply_tier_amounts(spark: SparkSession, root: str) -> DataFrame:
+    """Next tier amounts after the largest build's tier actions."""
+    t = _t(spark, root)
+    b = largest_build(t)
+    d = t.build_changes.filter(F.col("build_id") == b)
+    nxt = _deploy.apply_amounts(t.tier_amounts, _deploy.tier_actions(d, t),
+                                _audit.header_ticket(t, b), JOB_ACTOR, JOB_TIME)
+    return nxt.select("tier_id", "procedure_id", "amount", "nominal_amount", "is_active",
+                      "modified_reason")
+
+
+def append_modified_reason(spark: SparkSession, root: str) -> DataFrame:
+    """Amount reasons with the largest build's ticket appended."""
+    t = _t(spark, root)
+    return _audit.append_modified_reason(t, _audit.header_ticket(t, largest_build(t)))
+
+
+def mark_build_status(spark: SparkSession, root: str) -> DataFrame:
+    """The ledger after marking the first pending build deployed."""
+    t = _t(spark, root)
+    return _deploy.mark_build(t.change_builds, first_pending_build(t), False, JOB_TIME).select(
+        "build_id", "is_deployed", "date_last_deployed", "date_last_rolled_back")
+
+
+def invert_build(spark: SparkSession, root: str) -> DataFrame:
+    """Change rows undoing the largest build exactly."""
+    t = _t(spark, root)
+    d = t.build_changes.filter(F.col("build_id") == largest_build(t))
+    return _deploy.invert_detail(d, "exact").select("detail_id", "value_new", "value_old",
+                                                    "operation")
+
+
+def detect_build_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Drifted keys of the largest build."""
+    t = _t(spark, root)
+    return _deploy.detect_build_drift(t, largest_build(t))
+
+
+def drift_audit_all_deployed(spark: SparkSession, root: str) -> DataFrame:
+    """Drifted keys per deployed build."""
+    return _deploy.drift_audit_all_deployed(_t(spark, root))
+
+
+def _overrides_out(df: DataFrame) -> DataFrame:
+    return df.select("level", "entity_id", "procedure_id", "setting_id", "setting_value")
+
+
+def deploy_build(spark: SparkSession, root: str) -> DataFrame:
+    """Deploy the first pending build; the next (or, when refused, the same) overrides."""
+    t = _t(spark, root)
+    res = _deploy_plan.run_deploy(t, first_pending_build(t), JOB_ACTOR, JOB_TIME,
+                                  work_dir(spark, "deploy", fresh=True))
+    return _overrides_out(res.tables.setting_overrides)
+
+
+def rollback_build(spark: SparkSession, root: str) -> DataFrame:
+    """Roll back the last deployed build exactly, unless it drifted."""
+    t = _t(spark, root)
+    res = _deploy_plan.run_deploy(t, last_deployed_build(t), JOB_ACTOR, JOB_TIME,
+                                  work_dir(spark, "rollback", fresh=True), rollback=True)
+    return _overrides_out(res.tables.setting_overrides)
+
+
+def rollback_build_pinned(spark: SparkSession, root: str) -> DataFrame:
+    """Roll back the last deployed build writing old effective values."""
+    t = _t(spark, root)
+    res = _deploy_plan.run_deploy(t, last_deployed_build(t), JOB_ACTOR, JOB_TIME,
+                                  work_dir(spark, "rollback", fresh=True), rollback=True,
+                                  restore="pinned")
+    return _overrides_out(res.tables.setting_overrides)
+
+
+def deploy_build_queue(spark: SparkSession, root: str) -> DataFrame:
+    """Deploy every pending build in id order, each on the state the previous left."""
+    t = _t(spark, root)
+    ids = [int(r["build_id"]) for r in _builds.headers(t.change_builds)
+           .filter(~F.col("is_deployed")).orderBy("build_id").select("build_id").collect()]
+    outcomes, _ = _deploy_plan.run_queue(t, ids, JOB_ACTOR, JOB_TIME,
+                                         work_dir(spark, "queue", fresh=True))
+    return outcomes
+
+
+def replay_build_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Overrides rebuilt by replaying every deployed build onto the baseline."""
+    return _reporting.replay_ledger(_t(spark, root))
+
+
+def build_impact_preview(spark: SparkSession, root: str) -> DataFrame:
+    """Report scopes the first pending build would change."""
+    t = _t(spark, root)
+    return _reporting.impact_preview(t, first_pending_build(t), JOB_ACTOR, JOB_TIME)
+
+
+def export_settings_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """The report written as a dated snapshot partitioned by client."""
+    return _reporting.export_snapshot(_t(spark, root), JOB_TIME.date(),
+                                      work_dir(spark, "snapshots", fresh=True))
+
+
+# Imports ---------------------------------------------------------------------------
+
+def import_sheet_to_build(spark: SparkSession, root: str) -> DataFrame:
+    """The first complete sheet imported as a new build against stored values."""
+    t = _t(spark, root)
+    sid, ticket = first_complete_sheet(t)
+    bid = _builds.next_build_id(t)
+    detail, _ = _imports.import_sheet(t, sid, bid, ticket, JOB_ACTOR, JOB_TIME,
+                                      work_dir(spark, "import", fresh=True))
+    return _detail_out(detail)
+
+
+def import_sheet_to_build_effective(spark: SparkSession, root: str) -> DataFrame:
+    """The first complete sheet imported against inherited effective values."""
+    t = _t(spark, root)
+    sid, ticket = first_complete_sheet(t)
+    rows = _sheets.kept_rows(t.sheet_rows.filter(F.col("sheet_id") == sid))
+    changes = _imports.proposed_changes(t, rows, "effective")
+    bid = _builds.next_build_id(t)
+    detail, _ = _imports.import_sheet(t, sid, bid, ticket, JOB_ACTOR, JOB_TIME,
+                                      work_dir(spark, "import", fresh=True), baseline="effective")
+    eff = changes.select("level", "entity_id", "procedure_id", "setting_id",
+                         F.col("value_old").alias("_eff_old"))
+    ops = F.when(F.col("operation_id") == 3, "delete").when(F.col("operation_id") == 2, "insert")
+    d = detail.alias("d")
+    e = eff.alias("e")
+    j = d.join(e, (F.col("d.level") == F.col("e.level")) & (F.col("d.entity_id") == F.col("e.entity_id"))
+               & F.col("d.procedure_id").eqNullSafe(F.col("e.procedure_id"))
+               & (F.col("d.setting_id") == F.col("e.setting_id")), "left")
+    return j.select("d.build_id", "d.level", "d.entity_id", "d.procedure_id", "d.setting_id",
+                    "d.value_new", F.col("e._eff_old").alias("value_old"),
+                    F.col("d.value_old").alias("value_old_stored"),
+                    ops.otherwise("update").alias("operation"))
+
+
+def _detail_out(detail: DataFrame) -> DataFrame:
+    op = (F.when(F.col("operation_id") == 3, "delete").when(F.col("operation_id") == 2, "insert")
+          .otherwise("update"))
+    return detail.select("build_id", "level", "entity_id", "procedure_id", "setting_id",
+                         "value_new", "value_old", op.alias("operation"))
+
+
+def import_all_sheets(spark: SparkSession, root: str) -> DataFrame:
+    """Every complete sheet imported as its own build in one run."""
+    return _imports.import_all(_t(spark, root), JOB_ACTOR, JOB_TIME,
+                               work_dir(spark, "import-all", fresh=True))
+
+
+def reimport_no_change_check(spark: SparkSession, root: str) -> DataFrame:
+    """Import the first complete sheet, deploy it, and import it again: the second
+    import's changes, which should be empty."""
+    t = _t(spark, root)
+    sid, ticket = first_complete_sheet(t)
+    bid = _builds.next_build_id(t)
+    out = work_dir(spark, "reimport", fresh=True)
+    _imports.import_sheet(t, sid, bid, ticket, JOB_ACTOR, JOB_TIME, f"{out}/first")
+    built = t.repoint(
+        build_changes=_storage.committed(spark, f"{out}/first/build_changes"),
+        change_builds=_storage.committed(spark, f"{out}/first/change_builds"))
+    res = _deploy_plan.run_deploy(built, bid, JOB_ACTOR, JOB_TIME, f"{out}/deploy",
+                                  on_drift="overwrite")
+    rows = _sheets.kept_rows(res.tables.sheet_rows.filter(F.col("sheet_id") == sid))
+    again = _imports.proposed_changes(res.tables, rows, "stored")
+    return again.select("level", "entity_id", "procedure_id", "setting_id", "value_new",
+                        "value_old")
+
+
+# Audits ------------------------------------------------------------------------
+
+def override_key_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated keys among overrides, active tiers and active amounts."""
+    return _audit.override_key_audit(_t(spark, root))
+
+
+def orphan_overrides(spark: SparkSession, root: str) -> DataFrame:
+    """Overrides at unsupported levels, unknown settings or missing or inactive entities."""
+    return _audit.orphan_overrides(_t(spark, root))
+
+
+def stale_tier_amounts(spark: SparkSession, root: str) -> DataFrame:
+    """Amount rows no report reads."""
+    return _audit.stale_tier_amounts(_t(spark, root))
+
+
+def plans_missing_active_tiers(spark: SparkSession, root: str) -> DataFrame:
+    """Live plans lacking an active tier 1, 2 or 3."""
+    return _audit.plans_missing_active_tiers(_t(spark, root))
+
+
+def plan_tier_amount_pivot(spark: SparkSession, root: str) -> DataFrame:
+    """Tier amounts of live plans pivoted per plan and procedure."""
+    return _audit.plan_tier_amount_pivot(_t(spark, root))
+
+
+def reason_ticket_trail(spark: SparkSession, root: str) -> DataFrame:
+    """Tickets named in audit reasons."""
+    return _audit.reason_ticket_trail(_t(spark, root))
+
+
+def redundant_overrides(spark: SparkSession, root: str) -> DataFrame:
+    """Overrides equal to what their scope would inherit anyway."""
+    return _audit.redundant_overrides(_t(spark, root))

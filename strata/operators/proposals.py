@@ -18,6 +18,7 @@ from strata.operators.entities import resolve_rows, shared_procedure_keys
 from strata.operators.overrides import stored_values
 from strata.operators.sheets import RULES, failing_rows, flag_rows, kept_rows
 from strata.operators.tiers import amount_on_active_tier
+from strata.session import cut
 from strata.sources import Tables
 
 KEY = ["level", "entity_id", "procedure_id", "setting_id"]
@@ -119,7 +120,7 @@ def quarantine(t: Tables, rows: DataFrame | None = None) -> DataFrame:
     shared = shared_procedure_keys(t).select(F.col("procedure_id").alias("_sk"),
                                              F.lit(True).alias("_shared"))
     resolved = resolved.withColumn("_key", procedure_key("treatment_code"))
-    resolved = resolved.join(shared, resolved["_key"] == shared["_sk"], "left")
+    resolved = cut(resolved.join(shared, resolved["_key"] == shared["_sk"], "left"))
     melted = melt_rows(resolved.filter(F.col("status") == "ok"), t.setting_catalog)
     conflicts = conflicting_keys(melted).select(*[F.col(c).alias(f"_x_{c}")
                                                   for c in ["sheet_id", *KEY]])
@@ -193,7 +194,12 @@ def current_tier_amounts(t: Tables, melted: DataFrame | None = None) -> DataFram
 
 
 def old_values(t: Tables, melted: DataFrame, baseline: str) -> DataFrame:
-    """Proposals with value_old (stored or effective) and value_old_stored."""
+    """Proposals with value_old (stored or effective) and value_old_stored.
+
+    Tier proposals also carry tier_id, null when the plan has no active tier
+    of that number.
+    """
+    melted = cut(melted)
     cfg = melted.filter(F.col("setting_id").isin(list(CONFIG_SETTINGS)))
     stored = stored_setting_values(t, melted)
     cfg = cfg.join(stored, _null_safe_key(cfg, stored), "left").select(
@@ -211,8 +217,8 @@ def old_values(t: Tables, melted: DataFrame, baseline: str) -> DataFrame:
     tiers = (tiers.join(amounts, ["entity_id", "procedure_id", "setting_id"], "left")
              .withColumn("value_old", F.col("amount_old"))
              .withColumn("value_old_stored", F.col("amount_old"))
-             .drop("amount_old", "tier_id"))
-    return cfg.unionByName(tiers)
+             .drop("amount_old"))
+    return cfg.withColumn("tier_id", F.lit(None).cast("bigint")).unionByName(tiers)
 
 
 def _null_safe_key(a: DataFrame, b: DataFrame) -> Column:
@@ -224,7 +230,7 @@ def _null_safe_key(a: DataFrame, b: DataFrame) -> Column:
 def diff_changes(t: Tables, melted: DataFrame, baseline: str = "stored") -> DataFrame:
     """Proposals whose new value differs null-safely (exact text) from the old one."""
     withold = old_values(t, melted, baseline)
-    return withold.filter(~F.col("value_new").eqNullSafe(F.col("value_old")))
+    return withold.filter(~F.col("value_new").eqNullSafe(F.col("value_old"))).drop("tier_id")
 
 
 def classify_operation(new: Column, old_stored: Column) -> Column:

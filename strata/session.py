@@ -72,3 +72,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     jpath = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS")
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(jpath))
+
+
+def cut(df):
+    """Materialise a DataFrame reused by several branches of a plan.
+
+    A reliable checkpoint in the shared checkpoint folder: later branches
+    read the written rows instead of recomputing the subplan, and a lost
+    executor does not take the lineage with it.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
