@@ -26,6 +26,7 @@ from strata.plans import deploy as _deploy_plan
 from strata.plans import imports as _imports
 from strata.plans import reporting as _reporting
 from strata.plans import storage as _storage
+from strata.plans import validation as _validation
 from strata.session import work_dir
 from strata.sources import Tables
 
@@ -487,3 +488,10 @@ def reason_ticket_trail(spark: SparkSession, root: str) -> DataFrame:
 def redundant_overrides(spark: SparkSession, root: str) -> DataFrame:
     """Overrides equal to what their scope would inherit anyway."""
     return _audit.redundant_overrides(_t(spark, root))
+
+
+def validate_import_sheet(spark: SparkSession, root: str) -> DataFrame:
+    """Validate every upload: column check, row counts and the written error report."""
+    t = _t(spark, root)
+    out = _validation.validate_sheets(t, work_dir(spark, "validate", fresh=True))
+    return _validation.read_errors(t, out)

@@ -55,3 +55,20 @@ def read_committed(spark: SparkSession, folder: str, schema=None) -> DataFrame |
     if schema is not None:
         r = r.schema(schema)
     return r.parquet(found)
+
+
+def subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the folders directly under `folder` (empty when it does not exist)."""
+    p, fs = _fs(spark, folder)
+    if not fs.exists(p):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
+
+
+def read_all_committed(spark: SparkSession, folder: str, schema) -> DataFrame:
+    """Union of the committed attempts of every output folder under `folder`."""
+    paths = [c for c in (committed(spark, f"{folder.rstrip('/')}/{name}")
+                         for name in subfolders(spark, folder)) if c]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
