@@ -50,7 +50,8 @@ def derive_settings(rows: DataFrame) -> DataFrame:
         value = to_amount(name)
         tiers[name] = F.when(plan_treatment & ~blank, amount_text(value))
         bad = bad | (plan_treatment & ~blank & value.isNull())
-    return out.withColumns(tiers).withColumn("is_bad", F.coalesce(bad, F.lit(False)))
+    # is_bad reads the typed cells, so it is computed alongside the tier values.
+    return out.withColumns({**tiers, "is_bad": F.coalesce(bad, F.lit(False))})
 
 
 def derive_sheet_settings(t: Tables) -> DataFrame:

@@ -1,12 +1,14 @@
 WITH
 -- include: _resolved
 last AS (
-  SELECT level, entity_id, procedure_id, setting_id,
-         arg_max(d.build_id, (b.date_last_deployed, d.build_id, d.detail_id)) AS last_build_id,
-         arg_max(d.value_new, (b.date_last_deployed, d.build_id, d.detail_id)) AS last_value
-  FROM build_changes d JOIN change_builds b ON b.build_id = d.build_id
-  WHERE b.is_deployed AND d.setting_id BETWEEN 1 AND 5
-  GROUP BY level, entity_id, procedure_id, setting_id
+  SELECT level, entity_id, procedure_id, setting_id, build_id AS last_build_id, value_new AS last_value
+  FROM (
+    SELECT d.*, row_number() OVER (PARTITION BY d.level, d.entity_id, d.procedure_id, d.setting_id
+                                   ORDER BY b.date_last_deployed DESC NULLS LAST, d.build_id DESC,
+                                            d.detail_id DESC) AS rn
+    FROM build_changes d JOIN change_builds b ON b.build_id = d.build_id
+    WHERE b.is_deployed AND d.setting_id BETWEEN 1 AND 5) x
+  WHERE rn = 1
 )
 SELECT * FROM (
   SELECT coalesce(r.level, l.level) AS level, coalesce(r.entity_id, l.entity_id) AS entity_id,
