@@ -33,18 +33,23 @@ def chain_values(scopes: DataFrame, t: Tables, defaults: dict[int, str | None] |
     """
     if defaults is None:
         defaults = config_defaults(t.setting_catalog)
+    per_level: dict[tuple[int, bool], DataFrame] = {}
     parts = []
     for level, chain in CHAINS.items():
         rows = scopes.filter(F.col("level") == level)
         links = chain[1:] if skip_own else chain
         for pos, (olevel, ecol, per_proc) in enumerate(links):
+            key = (olevel, per_proc)
+            if key not in per_level:
+                per_level[key] = level_settings(t.setting_overrides, olevel, per_proc, "_v")
             pre = _link_prefix(pos)
-            vals = level_settings(t.setting_overrides, olevel, per_proc, pre)
-            vals = vals.withColumnRenamed("entity_id", f"{pre}e")
+            vals = per_level[key].select(
+                F.col("entity_id").alias(f"{pre}e"),
+                *([F.col("procedure_id").alias(f"{pre}p")] if per_proc else []),
+                *[F.col(f"_v{sid}").alias(f"{pre}{sid}") for sid in CONFIG_SETTINGS])
             cond = rows[ecol] == vals[f"{pre}e"]
             if per_proc:
-                vals = vals.withColumnRenamed("procedure_id", f"{pre}p")
-                cond = (rows[ecol] == vals[f"{pre}e"]) & (rows["procedure_id"] == vals[f"{pre}p"])
+                cond = cond & (rows["procedure_id"] == vals[f"{pre}p"])
             rows = rows.join(vals, cond, "left")
         outs = []
         for sid in CONFIG_SETTINGS:
@@ -55,8 +60,7 @@ def chain_values(scopes: DataFrame, t: Tables, defaults: dict[int, str | None] |
             for p in reversed(range(len(links))):
                 src = F.when(cands[p].isNotNull(), F.lit(links[p][0])).otherwise(src)
             outs += [value.alias(f"value_{sid}"), src.cast("int").alias(f"source_{sid}")]
-        keep = [c for c in scopes.columns]
-        parts.append(rows.select(*keep, *outs))
+        parts.append(rows.select(*scopes.columns, *outs))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
