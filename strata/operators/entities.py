@@ -93,7 +93,7 @@ def resolve_sheet_entities(t: Tables) -> DataFrame:
     """Level, entity and procedure of every distinct kept sheet row."""
     return (resolve_rows(kept_rows(t.sheet_rows), t)
             .select("sheet_id", "line_no", "level", "entity_id", "entity_name",
-                    "procedure_id", "status"))
+                    "procedure_id", "status").distinct())
 
 
 def treatment_procedure_keys(t: Tables) -> DataFrame:

@@ -59,7 +59,7 @@ def derive_sheet_settings(t: Tables) -> DataFrame:
     return (derive_settings(kept_rows(t.sheet_rows))
             .select("sheet_id", "line_no", "show_incentives", "provider_type",
                     "percentage_of_savings", "maximum_incentive_amount",
-                    "minimum_incentive_amount", *TIER_SETTINGS.values(), "is_bad"))
+                    "minimum_incentive_amount", *TIER_SETTINGS.values(), "is_bad").distinct())
 
 
 def melt_rows(resolved: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -148,7 +148,7 @@ def quarantine(t: Tables, rows: DataFrame | None = None) -> DataFrame:
 
 def quarantine_sheet_rows(t: Tables) -> DataFrame:
     """(sheet_id, line_no, accepted, reason) of every distinct kept row."""
-    return quarantine(t).select("sheet_id", "line_no", "accepted", "reason")
+    return quarantine(t).select("sheet_id", "line_no", "accepted", "reason").distinct()
 
 
 def proposal_keys(melted: DataFrame, settings: list[int]) -> DataFrame:

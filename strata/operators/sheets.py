@@ -1,8 +1,8 @@
 """Import sheets: loading, header check, row counts and the fourteen row rules.
 
 A sheet arrives as all-text rows. A row is kept when its modify type is not
-null. Rows loaded twice are identical, so every per-row result is computed on
-distinct rows. Rules are Column predicates; an unknown outcome fails.
+null. Rows loaded twice are identical, so every per-row result is de-duplicated
+on its own narrow output. Rules are Column predicates; an unknown outcome fails.
 """
 
 from __future__ import annotations
@@ -36,8 +36,13 @@ INCENTIVE_TYPES = ["dynamic", "static", "cto"]
 
 
 def kept_rows(sheet_rows: DataFrame) -> DataFrame:
-    """Distinct rows with a modify type; repeated loads of a line collapse to one."""
-    return sheet_rows.filter(F.col("modify_type").isNotNull()).distinct()
+    """Rows with a modify type.
+
+    Lines loaded twice are identical copies, so repeats are not removed here,
+    where every wide text column would be shuffled: each per-row result is
+    de-duplicated at the end on its narrow output instead.
+    """
+    return sheet_rows.filter(F.col("modify_type").isNotNull())
 
 
 def load_sheet_rows(sheet_rows: DataFrame) -> DataFrame:
@@ -181,7 +186,7 @@ def flag_rows(rows: DataFrame, t: Tables) -> DataFrame:
 
 def sheet_row_flags(t: Tables) -> DataFrame:
     """The fourteen pass/fail flags of every distinct kept sheet row."""
-    return flag_rows(kept_rows(t.sheet_rows), t).select("sheet_id", "line_no", *RULES)
+    return flag_rows(kept_rows(t.sheet_rows), t).select("sheet_id", "line_no", *RULES).distinct()
 
 
 def error_report(flags: DataFrame) -> DataFrame:
@@ -189,7 +194,7 @@ def error_report(flags: DataFrame) -> DataFrame:
     stack = ", ".join(f"'{label}', {rule}" for label, rule in zip(RULE_LABELS, RULES))
     return (flags.selectExpr("sheet_id", "line_no",
                              f"stack({len(RULES)}, {stack}) as (error_type, passed)")
-            .filter(~F.col("passed")).select("sheet_id", "line_no", "error_type"))
+            .filter(~F.col("passed")).select("sheet_id", "line_no", "error_type").distinct())
 
 
 def sheet_error_report(t: Tables) -> DataFrame:
@@ -215,8 +220,9 @@ def failing_rows(flags: DataFrame) -> Column:
 def sheet_ticket_summary(t: Tables) -> DataFrame:
     """Per trimmed ticket: sheets, kept rows and failing rows submitted."""
     flags = flag_rows(kept_rows(t.sheet_rows), t)
-    return (flags.withColumn("_fail", failing_rows(flags))
-            .groupBy(F.trim("ticket").alias("ticket"))
+    rows = flags.select("sheet_id", "line_no", F.trim("ticket").alias("ticket"),
+                        failing_rows(flags).alias("_fail")).distinct()
+    return (rows.groupBy("ticket")
             .agg(F.countDistinct("sheet_id").alias("n_sheets"),
                  F.count(F.lit(1)).alias("kept_rows"),
                  F.count_if("_fail").alias("failing_rows")))

@@ -36,9 +36,7 @@ def validate_sheets(t: Tables, out_dir: str) -> ValidationOutput:
     cols = write_once(checks, f"{out}/column_check")
     counts = write_once(column_status_counts(t.spark.read.parquet(cols)), f"{out}/column_counts")
     rows = write_once(sheet_row_counts(t.sheet_rows), f"{out}/row_counts")
-    errors = write_once(validation_errors(t).repartition("sheet_id")
-                        .sortWithinPartitions("sheet_id", "line_no", "error_type"),
-                        f"{out}/errors")
+    errors = write_once(validation_errors(t), f"{out}/errors")
     return ValidationOutput(cols, counts, rows, errors)
 
 
