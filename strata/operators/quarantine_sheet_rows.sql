@@ -1,5 +1,6 @@
 WITH
 -- include: _proposals
 -- include: _pkey
+-- include: _quarantine
 done AS (SELECT 1)
-SELECT r.sheet_id, r.line_no, q.reason IS NULL AS accepted, q.reason FROM resolved_rows r JOIN (SELECT rr.sheet_id, rr.line_no, CASE WHEN NOT (v01 AND v02 AND v03 AND v04 AND v05 AND v06 AND v07 AND v08 AND v09 AND v10 AND v11 AND v12 AND v13 AND v14) THEN 'validation' WHEN lvl IS NULL THEN 'unsupported level' WHEN entity_status = 'unresolved' THEN 'unresolved entity' WHEN entity_status = 'ambiguous' THEN 'ambiguous entity' WHEN lvl IN (5, 6) AND (pkey IS NULL OR pkey IN (SELECT procedure_id FROM shared_keys)) THEN 'bad procedure key' WHEN EXISTS (SELECT 1 FROM melted_raw mr JOIN conflicts c ON c.sheet_id = mr.sheet_id AND c.level = mr.level AND c.entity_id = mr.entity_id AND c.procedure_id IS NOT DISTINCT FROM mr.procedure_id AND c.setting_id = mr.setting_id WHERE mr.sheet_id = rr.sheet_id AND mr.line_no = rr.line_no) THEN 'conflict' END AS reason FROM resolved_rows rr) q ON q.sheet_id = r.sheet_id AND q.line_no = r.line_no
+SELECT sheet_id, line_no, reason IS NULL AS accepted, reason FROM quarantine_rows
