@@ -1,4 +1,4 @@
--- Changes of the first complete sheet's accepted rows against stored values and live amounts.
+-- Changes of complete sheets' accepted rows against stored values and live amounts.
 -- include: _proposals
 -- include: _pkey
 -- include: _quarantine
@@ -8,7 +8,7 @@ accepted_changes AS (
   SELECT DISTINCT m.sheet_id, m.level, m.entity_id, m.procedure_id, m.setting_id, m.value_new
   FROM melted_raw m
   JOIN quarantine_rows q ON q.sheet_id = m.sheet_id AND q.line_no = m.line_no AND q.reason IS NULL
-  WHERE m.sheet_id = (SELECT sid FROM pick)
+  WHERE m.sheet_id IN (SELECT sheet_id FROM complete)
 ),
 import_old AS (
   SELECT a.*, s.value_stored AS old_stored, e.value_effective AS old_effective,
@@ -26,7 +26,7 @@ import_old AS (
   WHERE a.setting_id BETWEEN 6 AND 8
 ),
 import_rows AS (
-  SELECT (SELECT coalesce(max(build_id), 0) + 1 FROM change_builds) AS build_id, level, entity_id,
+  SELECT sheet_id, (SELECT coalesce(max(build_id), 0) + 1 FROM change_builds) AS build_id, level, entity_id,
          procedure_id, setting_id, value_new, old_stored, old_effective,
          CASE WHEN value_new IS NULL THEN 'delete' WHEN old_stored IS NULL THEN 'insert'
               ELSE 'update' END AS operation
