@@ -18,7 +18,7 @@ from strata.functions import amount_text, append_reason, to_amount
 from strata.operators.builds import headers, max_id
 from strata.operators.catalog import CONFIG_SETTINGS, TIER_NUMBER, TIER_SETTINGS
 from strata.operators.numbering import number_within
-from strata.operators.overrides import KEY, resolve_overrides
+from strata.operators.overrides import KEY, overrides_at, resolve_overrides
 from strata.operators.tiers import amount_on_active_tier
 from strata.sources import SCHEMAS, Tables
 
@@ -54,7 +54,7 @@ def apply_settings(overrides: DataFrame, detail: DataFrame, ticket: str | None,
     changes = config_changes(detail)
     keys = changes.select(*[F.col(c).alias(f"_b_{c}") for c in KEY])
     kept = overrides.join(keys, _key_match(overrides, keys, "_b_"), "left_anti")
-    old = resolve_overrides(overrides).select(*[F.col(c).alias(f"_o_{c}") for c in KEY],
+    old = resolve_overrides(overrides_at(changes, overrides)).select(*[F.col(c).alias(f"_o_{c}") for c in KEY],
                                               F.col("modified_reason").alias("_old_reason"))
     new = (changes.filter(F.col("value_new").isNotNull())
            .join(old, _key_match(changes, old, "_o_"), "left"))
@@ -138,7 +138,7 @@ def live_values(detail: DataFrame, t: Tables) -> DataFrame:
     """Adds `live`: the stored override at exactly the key, or for tier keys the
     active amount on the plan's active tier as two-decimal text."""
     cfg = detail.filter(~_is_tier(F.col("level"), F.col("setting_id")))
-    res = resolve_overrides(t.setting_overrides).select(
+    res = resolve_overrides(overrides_at(cfg, t.setting_overrides)).select(
         *[F.col(c).alias(f"_o_{c}") for c in KEY], F.col("setting_value").alias("live"))
     cfg = cfg.join(res, _key_match(cfg, res, "_o_"), "left").drop(*[f"_o_{c}" for c in KEY])
     tiers = tier_actions(detail, t)

@@ -29,6 +29,19 @@ def resolve_overrides(overrides: DataFrame) -> DataFrame:
                     "w.date_modified")
 
 
+def overrides_at(keys: DataFrame, overrides: DataFrame) -> DataFrame:
+    """Override rows whose key is among `keys` (procedure_id null-safe).
+
+    A semi join first, so that only the rows of the touched keys reach the
+    resolving shuffle; with a small key set Spark broadcasts it at run time.
+    """
+    k = keys.select(*[F.col(c).alias(f"_k_{c}") for c in KEY]).distinct()
+    cond = ((overrides["level"] == k["_k_level"]) & (overrides["entity_id"] == k["_k_entity_id"])
+            & overrides["procedure_id"].eqNullSafe(k["_k_procedure_id"])
+            & (overrides["setting_id"] == k["_k_setting_id"]))
+    return overrides.join(k, cond, "left_semi")
+
+
 def level_settings(overrides: DataFrame, level: int, per_procedure: bool,
                    prefix: str) -> DataFrame:
     """The five configuration values stored at one level, one row per scope there.
@@ -54,7 +67,7 @@ def stored_values(keys: DataFrame, overrides: DataFrame) -> DataFrame:
 
     `keys` carries the four key columns; procedure_id matches null-safely.
     """
-    resolved = resolve_overrides(overrides).select(
+    resolved = resolve_overrides(overrides_at(keys, overrides)).select(
         *[F.col(c).alias(f"_{c}") for c in KEY], F.col("setting_value").alias("value_stored"))
     cond = ((keys["level"] == resolved["_level"])
             & (keys["entity_id"] == resolved["_entity_id"])
