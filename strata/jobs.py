@@ -399,26 +399,21 @@ def import_sheet_to_build(spark: SparkSession, root: str) -> DataFrame:
 
 
 def import_sheet_to_build_effective(spark: SparkSession, root: str) -> DataFrame:
-    """The first complete sheet imported against inherited effective values."""
+    """The first complete sheet imported against inherited effective values.
+
+    The written detail keeps both old values, so the effective value is read
+    back from it rather than recomputed.
+    """
     t = _t(spark, root)
     sid, ticket = first_complete_sheet(t)
-    rows = _sheets.kept_rows(t.sheet_rows.filter(F.col("sheet_id") == sid))
-    changes = _imports.proposed_changes(t, rows, "effective")
     bid = _builds.next_build_id(t)
     detail, _ = _imports.import_sheet(t, sid, bid, ticket, JOB_ACTOR, JOB_TIME,
                                       work_dir(spark, "import", fresh=True), baseline="effective")
-    eff = changes.select("level", "entity_id", "procedure_id", "setting_id",
-                         F.col("value_old").alias("_eff_old"))
-    ops = F.when(F.col("operation_id") == 3, "delete").when(F.col("operation_id") == 2, "insert")
-    d = detail.alias("d")
-    e = eff.alias("e")
-    j = d.join(e, (F.col("d.level") == F.col("e.level")) & (F.col("d.entity_id") == F.col("e.entity_id"))
-               & F.col("d.procedure_id").eqNullSafe(F.col("e.procedure_id"))
-               & (F.col("d.setting_id") == F.col("e.setting_id")), "left")
-    return j.select("d.build_id", "d.level", "d.entity_id", "d.procedure_id", "d.setting_id",
-                    "d.value_new", F.col("e._eff_old").alias("value_old"),
-                    F.col("d.value_old").alias("value_old_stored"),
-                    ops.otherwise("update").alias("operation"))
+    op = (F.when(F.col("operation_id") == 3, "delete").when(F.col("operation_id") == 2, "insert")
+          .otherwise("update"))
+    return detail.select("build_id", "level", "entity_id", "procedure_id", "setting_id",
+                         "value_new", F.col("value_old_effective").alias("value_old"),
+                         F.col("value_old").alias("value_old_stored"), op.alias("operation"))
 
 
 def _detail_out(detail: DataFrame) -> DataFrame:

@@ -77,9 +77,12 @@ def exists(spark: SparkSession, path: str) -> bool:
 def cut(df):
     """Materialise a DataFrame reused by several branches of a plan.
 
-    A reliable checkpoint in the shared checkpoint folder: later branches
-    read the written rows instead of recomputing the subplan, and a lost
-    executor does not take the lineage with it.
+    The rows are written once as Parquet into a fresh folder under the shared
+    checkpoint folder and read back: later branches read the written rows
+    instead of recomputing the subplan, and a lost executor does not take the
+    lineage with it. (A reliable RDD checkpoint would compute the plan twice.)
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = work_dir(spark, "cut", fresh=True)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
