@@ -125,6 +125,14 @@ class Tables:
         merged = {**self._frames, **frames}
         return Tables(self.spark, self._paths, merged)
 
+    def register_views(self, prefix: str = "") -> list[str]:
+        """Register every table as a temporary view (`<prefix><name>`) for Spark SQL."""
+        names = []
+        for name in SCHEMAS:
+            getattr(self, name).createOrReplaceTempView(f"{prefix}{name}")
+            names.append(f"{prefix}{name}")
+        return names
+
     def repoint(self, **paths: str) -> Tables:
         """A bundle in which some tables are read from other locations."""
         frames = {k: v for k, v in self._frames.items() if k not in paths}
