@@ -55,3 +55,14 @@ def test_append_reason(spark):
 def test_norm_keeps_leading_spaces(spark):
     df = spark.createDataFrame([(" Acme  ",)], "c string")
     assert df.select(norm(F.col("c"))).first()[0] == " acme"
+
+
+def test_sql_functions_match_columns(spark):
+    from strata.functions.sql import register_sql_functions
+    register_sql_functions(spark)
+    rows = [("10001",), (" 200002 ",), ("12a45",), (None,), ("9999",)]
+    spark.createDataFrame(rows, "c string").createOrReplaceTempView("codes_for_sql")
+    got = [r[0] for r in spark.sql("SELECT procedure_key(c) FROM codes_for_sql").collect()]
+    assert got == [key_of(r[0]) for r in rows]
+    assert spark.sql("SELECT append_reason('T-0', 'T-1'), append_reason(NULL, 'T-1'), "
+                     "name_key('Acme  ')").first() == ("T-0; T-1", "T-1", "acme")
