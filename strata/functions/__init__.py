@@ -7,6 +7,7 @@ from strata.functions.text import (
     is_int_text,
     is_num_text,
     norm,
+    ntz,
     procedure_key,
     setting_number,
     to_amount,
@@ -19,6 +20,7 @@ __all__ = [
     "is_int_text",
     "is_num_text",
     "norm",
+    "ntz",
     "procedure_key",
     "setting_number",
     "to_amount",

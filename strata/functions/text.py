@@ -75,6 +75,11 @@ def setting_number(c: Column | str) -> Column:
     return F.when(t.rlike(DECIMAL_LITERAL), t.try_cast(AMOUNT_TYPE).try_cast("int"))
 
 
+def ntz(at) -> Column:
+    """A wall-clock time as a timestamp_ntz literal, independent of the session time zone."""
+    return F.lit(at.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def append_reason(old: Column | str, ticket: Column | str) -> Column:
     """Audit trail after a change: 'old; ticket', or whichever of the two exists."""
     o, t = _col(old), _col(ticket)

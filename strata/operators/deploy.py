@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions import amount_text, append_reason, to_amount
+from strata.functions import amount_text, append_reason, ntz, to_amount
 from strata.operators.builds import headers, max_id
 from strata.operators.catalog import CONFIG_SETTINGS, TIER_NUMBER, TIER_SETTINGS
 from strata.operators.numbering import number_within
@@ -62,7 +62,7 @@ def apply_settings(overrides: DataFrame, detail: DataFrame, ticket: str | None,
                      append_reason(F.col("_old_reason"), F.lit(ticket).cast("string"))
                      .alias("modified_reason"),
                      F.lit(actor).alias("modified_by"),
-                     F.lit(at).cast("timestamp_ntz").alias("date_modified"))
+                     ntz(at).alias("date_modified"))
     return kept.select(*OVERRIDE_COLUMNS).unionByName(new.select(*OVERRIDE_COLUMNS))
 
 
@@ -109,7 +109,7 @@ def apply_amounts(amounts: DataFrame, actions: DataFrame, ticket: str | None, ac
         F.when(upd, F.col("_new")).otherwise(F.col("amount")).alias("amount") if c == "amount"
         else F.when(upd, F.lit(actor)).otherwise(F.col("modified_by")).alias(c)
         if c == "modified_by"
-        else F.when(upd, F.lit(at).cast("timestamp_ntz")).otherwise(F.col(c)).alias(c)
+        else F.when(upd, ntz(at)).otherwise(F.col(c)).alias(c)
         if c == "date_modified"
         else F.when(upd, append_reason(F.col(c), tk)).otherwise(F.col(c)).alias(c)
         if c == "modified_reason"
@@ -122,7 +122,7 @@ def apply_amounts(amounts: DataFrame, actions: DataFrame, ticket: str | None, ac
     base = max_id(amounts, "amount_id")
     ins = number_within(ins.withColumn("_g", F.lit(1)), ["_g"],
                         [F.col("tier_id").asc(), F.col("procedure_id").asc()], "_n")
-    ts = F.lit(at).cast("timestamp_ntz")
+    ts = ntz(at)
     ins = ins.select(
         (F.lit(base) + F.col("_n")).cast("bigint").alias("amount_id"), "tier_id", "procedure_id",
         F.col("amount").cast("decimal(18,2)").alias("amount"),
@@ -215,7 +215,7 @@ def invert_detail(detail: DataFrame, restore: str = "exact") -> DataFrame:
 def mark_build(builds: DataFrame, build_id: int, rollback: bool, at: dt.datetime) -> DataFrame:
     """The ledger with one build marked deployed, or rolled back, at `at`."""
     hit = F.col("build_id") == build_id
-    ts = F.lit(at).cast("timestamp_ntz")
+    ts = ntz(at)
     if rollback:
         return builds.withColumns({
             "is_deployed": F.when(hit, F.lit(False)).otherwise(F.col("is_deployed")),
