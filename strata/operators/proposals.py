@@ -85,7 +85,12 @@ def resolved_kept_rows(t: Tables, rows: DataFrame | None = None) -> DataFrame:
 
 def melt_sheet_settings(t: Tables, rows: DataFrame | None = None) -> DataFrame:
     """Proposed value per (sheet, scope, setting, value); line_no the smallest contributing line."""
-    melted = melt_rows(resolved_kept_rows(t, rows), t.setting_catalog)
+    return melt_resolved(resolved_kept_rows(t, rows), t.setting_catalog)
+
+
+def melt_resolved(resolved: DataFrame, catalog: DataFrame) -> DataFrame:
+    """As melt_sheet_settings, for rows that already carry their resolved scope."""
+    melted = melt_rows(resolved, catalog)
     return (melted.groupBy("sheet_id", *KEY, "value_new")
             .agg(F.min("line_no").alias("line_no"))
             .select("sheet_id", "line_no", *KEY, "value_new"))
