@@ -87,13 +87,14 @@ def tier_actions(detail: DataFrame, t: Tables) -> DataFrame:
 
 
 def apply_amounts(amounts: DataFrame, actions: DataFrame, ticket: str | None, actor: str,
-                  at: dt.datetime) -> DataFrame:
+                  at: dt.datetime, min_id: int = 0) -> DataFrame:
     """The next tier amounts table after a build's tier actions.
 
     Updates rewrite the active rows of (tier, procedure) with the new amount,
     modified stamps and the ticket appended to the reason; deletes drop them;
     inserts add one active row with nominal amount 0.00. Rejected actions
-    change nothing. New rows take ids after the largest amount_id.
+    change nothing. New rows take ids after the largest amount_id (and after
+    `min_id`, for a table that holds only part of all amounts).
     """
     touch = (actions.filter(F.col("action").isin("update", "delete"))
              .groupBy("tier_id", "procedure_id")
@@ -119,7 +120,7 @@ def apply_amounts(amounts: DataFrame, actions: DataFrame, ticket: str | None, ac
            .groupBy("tier_id", "procedure_id")
            .agg(F.max(F.struct("detail_id", "amount_new")).alias("w"))
            .select("tier_id", "procedure_id", F.col("w.amount_new").alias("amount")))
-    base = max_id(amounts, "amount_id")
+    base = max(max_id(amounts, "amount_id"), min_id)
     ins = number_within(ins.withColumn("_g", F.lit(1)), ["_g"],
                         [F.col("tier_id").asc(), F.col("procedure_id").asc()], "_n")
     ts = ntz(at)
