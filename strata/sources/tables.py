@@ -84,9 +84,19 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, name)
 
 
+CATALOG_PREFIX = "table:"
+
+
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read one table with its declared schema, keeping only the declared columns."""
+    """Read one table with its declared schema, keeping only the declared columns.
+
+    `path` is a Parquet location, or `table:<name>` for a table of the
+    session catalog, whose columns are cast to the declared types.
+    """
     schema = SCHEMAS[name]
+    if path.startswith(CATALOG_PREFIX):
+        df = spark.table(path[len(CATALOG_PREFIX):])
+        return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
@@ -108,6 +118,12 @@ class Tables:
     def at(cls, spark: SparkSession, root: str) -> Tables:
         return cls(spark, {n: table_path(root, n) for n in SCHEMAS})
 
+    @classmethod
+    def from_catalog(cls, spark: SparkSession, database: str | None = None) -> Tables:
+        """The tables of a catalog database (or the current one), by their names."""
+        qual = f"{database}." if database else ""
+        return cls(spark, {n: f"{CATALOG_PREFIX}{qual}{n}" for n in SCHEMAS})
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)

@@ -44,3 +44,12 @@ def test_views_for_sql(spark, tmp_path):
     n = spark.sql("SELECT count(*) AS n FROM ex_report r JOIN ex_client_accounts c "
                   "ON r.level = 1 AND c.client_id = r.entity_id").first().n
     assert n == 2
+
+
+def test_tables_from_catalog(spark, tmp_path):
+    from strata.operators.report import effective_settings_report
+    state = Tables.at(spark, example_state.write(spark, str(tmp_path / "tables")))
+    state.register_views()
+    from_views = Tables.from_catalog(spark)
+    assert sorted(effective_settings_report(from_views).collect()) == \
+        sorted(effective_settings_report(state).collect())
