@@ -62,7 +62,7 @@ def derive_sheet_settings(t: Tables) -> DataFrame:
                     "minimum_incentive_amount", *TIER_SETTINGS.values(), "is_bad").distinct())
 
 
-def melt_rows(resolved: DataFrame, catalog: DataFrame) -> DataFrame:
+def melt_rows(resolved: DataFrame, catalog: DataFrame, names: bool = False) -> DataFrame:
     """One row per (row, setting): five per row, eight at level 6, before de-duplication.
 
     Setting ids come from the catalog by name; the catalog is a fixed
@@ -70,7 +70,8 @@ def melt_rows(resolved: DataFrame, catalog: DataFrame) -> DataFrame:
     """
     derived = derive_settings(resolved)
     stack = ", ".join(f"'{n}', `{n}`" for n in DERIVED)
-    long = derived.selectExpr("sheet_id", "line_no", "level", "entity_id", "procedure_id",
+    extra = ["entity_name"] if names else []
+    long = derived.selectExpr("sheet_id", "line_no", "level", "entity_id", "procedure_id", *extra,
                               f"stack({len(DERIVED)}, {stack}) as (setting_name, value_new)")
     long = long.filter(~F.col("setting_name").isin(list(TIER_SETTINGS.values()))
                        | (F.col("level") == 6))
@@ -88,12 +89,17 @@ def melt_sheet_settings(t: Tables, rows: DataFrame | None = None) -> DataFrame:
     return melt_resolved(resolved_kept_rows(t, rows), t.setting_catalog)
 
 
-def melt_resolved(resolved: DataFrame, catalog: DataFrame) -> DataFrame:
-    """As melt_sheet_settings, for rows that already carry their resolved scope."""
-    melted = melt_rows(resolved, catalog)
+def melt_resolved(resolved: DataFrame, catalog: DataFrame, names: bool = False) -> DataFrame:
+    """As melt_sheet_settings, for rows that already carry their resolved scope.
+
+    With `names`, the matched entity name is kept too (one name per entity).
+    """
+    melted = melt_rows(resolved, catalog, names)
+    extra = [F.min("entity_name").alias("entity_name")] if names else []
     return (melted.groupBy("sheet_id", *KEY, "value_new")
-            .agg(F.min("line_no").alias("line_no"))
-            .select("sheet_id", "line_no", *KEY, "value_new"))
+            .agg(F.min("line_no").alias("line_no"), *extra)
+            .select("sheet_id", "line_no", *KEY, "value_new",
+                    *(["entity_name"] if names else [])))
 
 
 def conflicting_keys(melted: DataFrame) -> DataFrame:
