@@ -8,8 +8,8 @@ holds a difference, so there are at most k. Each set therefore signs its first k
 partitions, and any two similar sets share a signature. Sets of at most SMALL shingles take every
 shingle as a partition of its own.
 
-Candidates are pruned by a histogram of the shingles (the histograms' distance never exceeds the
-number of differences) and then checked on the exact sets. Equal sets are one node throughout, so
+Candidates are pruned by bitmaps (shingles are dealt into bins by hash; bins whose parity differs
+never outnumber the shingles that differ) and then checked on the exact sets. Equal sets are one node throughout, so
 copies never meet one by one. Groups with more than `pairs_up_to` members are first linked through
 their smallest member; only members that this leaves in different components are compared further.
 """
@@ -32,24 +32,22 @@ SMALL = 32
 ENTRIES_A_BUCKET = 4_000_000
 
 
-def _histogram(shingles: np.ndarray) -> bytes:
-    """Counts of shingles by hash, up to 255: about one bin for eight shingles, 32 at least."""
-    bins = max(32, 1 << int(len(shingles) // 8).bit_length())
-    counts = np.bincount((shingles >> np.uint64(20)).astype(np.int64) & (bins - 1), minlength=bins)
-    return np.minimum(counts, 255).astype(np.uint8).tobytes()
+def _parities(shingles: np.ndarray) -> bytes:
+    """For two to four times as many bins as shingles, whether each holds an odd number of them."""
+    bins = max(256, 1 << (2 * len(shingles)).bit_length())
+    place = (shingles >> np.uint64(20)).astype(np.int64) & (bins - 1)
+    return np.packbits(np.bincount(place, minlength=bins).astype(np.uint8) & 1).tobytes()
+
+
+def _fold(parities: bytes, size: int) -> np.ndarray:
+    """Parities of fewer bins, `size` bytes of them, as numbers."""
+    return np.bitwise_xor.reduce(np.frombuffer(parities, np.uint64).reshape(-1, size // 8), 0)
 
 
 def _differences(a: bytes, b: bytes) -> int:
-    """A number of shingles that the sets of two histograms differ in at least."""
-    x, y = np.frombuffer(a, np.uint8).astype(np.int32), np.frombuffer(b, np.uint8).astype(np.int32)
-    if len(x) == len(y):
-        return int(np.abs(x - y).sum())
-    if len(x) > len(y):
-        x, y = y, x
-    if y.max(initial=0) == 255:
-        return 0
-    folded = np.minimum(y.reshape(-1, len(x)).sum(0), 255)
-    return int(np.abs(x - folded).sum())
+    """A number of shingles that the sets of two parities differ in at least."""
+    size = min(len(a), len(b))
+    return int(np.bitwise_count(_fold(a, size) ^ _fold(b, size)).sum())
 
 
 def _set_key(shingles: np.ndarray, doc_id: int | None) -> int:
@@ -92,7 +90,7 @@ def _describe(words: int):
                 sets = shingle_sets(texts, words)
                 yield pd.DataFrame({"doc_id": ids, "n_shingles": [len(s) for s in sets],
                                     "set_key": [_set_key(s, i) for i, s in zip(ids, sets)],
-                                    "histogram": [_histogram(s) for s in sets]})
+                                    "parities": [_parities(s) for s in sets]})
     return run
 
 
@@ -150,7 +148,7 @@ def _meet(pairs_up_to: int):
 
 
 def _close(similarity: float):
-    """Keeps pairs whose sizes and histograms allow the similarity."""
+    """Keeps pairs whose sizes and parities allow the similarity."""
     c = (1 - similarity) / (1 + similarity)
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -171,23 +169,19 @@ def _compare_blocks(similarity: float):
         same = f["part_a"].iloc[0] == f["part_b"].iloc[0]
         left = f[f["part"] == f["part_a"]].reset_index(drop=True)
         right = f[f["part"] == f["part_b"]].reset_index(drop=True)
-        fold = [np.frombuffer(h, np.uint8).astype(np.int32).reshape(-1, 32).sum(0)
-                if max(h) < 255 else None for h in right["histogram"]]
-        clear = np.array([x is not None for x in fold])
-        table = np.stack([np.zeros(32, np.int32) if x is None else x for x in fold])
+        size = min(map(len, f["parities"]))
+        table = np.stack([_fold(h, size) for h in right["parities"]])
         n, root, node = (right[x].to_numpy() for x in ("n_shingles", "root", "b"))
         out = []
-        for i, (h, m, r, a) in enumerate(zip(left["histogram"], left["n_shingles"], left["root"],
+        for i, (h, m, r, a) in enumerate(zip(left["parities"], left["n_shingles"], left["root"],
                                              left["b"])):
             able = (root != r) & (np.abs(n - m) <= c * (n + m) + 1e-6)
             if same:
                 able &= node > a
-            mine = np.frombuffer(h, np.uint8).astype(np.int32)
-            if mine.max() < 255:
-                apart = np.abs(table - mine.reshape(-1, 32).sum(0)).sum(1)
-                able &= ~clear | (apart <= c * (n + m) + 1e-6)
+            apart = np.bitwise_count(table ^ _fold(h, size)).sum(1)
+            able &= apart <= c * (n + m) + 1e-6
             out += [(min(a, node[j]), max(a, node[j])) for j in np.flatnonzero(able)
-                    if _differences(h, right["histogram"][j]) <= c * (n[j] + m) + 1e-6]
+                    if _differences(h, right["parities"][j]) <= c * (n[j] + m) + 1e-6]
         return pd.DataFrame(out, columns=["a", "b"], dtype="int64")
     return run
 
@@ -226,10 +220,10 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80,
     spark, similarity = documents.sparkSession, percent / 100
     documents = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     described = cut(documents.mapInPandas(
-        _describe(words), "doc_id bigint, n_shingles bigint, set_key bigint, histogram binary"))
+        _describe(words), "doc_id bigint, n_shingles bigint, set_key bigint, parities binary"))
     nodes = cut(described.where("n_shingles > 0").groupBy("set_key").agg(
         F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"),
-        F.max("histogram").alias("histogram")))
+        F.max("parities").alias("parities")))
     total = nodes.agg(F.sum("n_shingles")).first()[0] or 0
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
                   int(total * 0.4 / ENTRIES_A_BUCKET) + 1)
@@ -243,7 +237,7 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80,
         for end in ("a", "b"):
             pairs = pairs.join(nodes.select(
                 F.col("set_key").alias(end), F.col("n_shingles").alias(f"n_{end}"),
-                F.col("histogram").alias(f"h_{end}")), end)
+                F.col("parities").alias(f"h_{end}")), end)
         close = cut(pairs.select("a", "b", "n_a", "n_b", "h_a", "h_b")
                     .mapInPandas(_close(similarity), "a bigint, b bigint"))
         ends = close.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
@@ -265,7 +259,7 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80,
         split = (placed.groupBy("a").agg(F.min("root").alias("lo"), F.max("root").alias("hi"))
                  .where("lo <> hi").select("a"))
         open_ = cut(placed.join(split, "a").join(nodes.select(
-            F.col("set_key").alias("b"), "n_shingles", "histogram"), "b"))
+            F.col("set_key").alias("b"), "n_shingles", "parities"), "b"))
         more = (block_pairs(open_, ["a"], "b", block).groupBy("a", "part_a", "part_b")
                 .applyInPandas(_compare_blocks(similarity), "a bigint, b bigint"))
         links = links.unionByName(checked(more.distinct()))
