@@ -28,6 +28,9 @@ RECOMMENDED_CONF = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Deletes the shuffle files of a query as soon as it has ended.
+DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def build_session(master: str | None = None, app: str = "strata",
                   conf: dict[str, str] | None = None) -> SparkSession:
@@ -84,5 +87,10 @@ def cut(df):
     """
     spark = df.sparkSession
     path = work_dir(spark, "cut", fresh=True)
-    df.write.mode("errorifexists").parquet(path)
+    before = spark.conf.get(DROP_SHUFFLES, "false")
+    spark.conf.set(DROP_SHUFFLES, "true")  # once the rows are written, nothing reads them again
+    try:
+        df.write.mode("errorifexists").parquet(path)
+    finally:
+        spark.conf.set(DROP_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
