@@ -94,12 +94,11 @@ def shingle_sets(texts: list[bytes], words: int) -> list[np.ndarray]:
     return out
 
 
-def pack(key: np.ndarray, buckets: int, **columns: np.ndarray) -> Iterable[dict]:
-    """Entries as one row for each bucket, with each column's values as bytes."""
-    bucket = (key % np.uint64(buckets)).astype(np.int64)
+def pack(number: np.ndarray, buckets: int, **columns: np.ndarray) -> Iterable[dict]:
+    """Entries as one row for each bucket (number modulo buckets), columns' values as bytes."""
+    bucket = (number % np.uint64(buckets)).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
     edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
-    columns = {"key": key, **columns}
     held = {name: values[order] for name, values in columns.items()}
     for b in np.flatnonzero(np.diff(edges)):
         yield {"bucket": int(b)} | {k: v[edges[b]:edges[b + 1]].tobytes()

@@ -107,8 +107,8 @@ def _sign(words: int, similarity: float, buckets: int):
                         signed.append(signatures(s, similarity))
                         nodes.append(np.full(len(signed[-1]), node, np.int64))
                 if signed:
-                    yield pd.DataFrame(pack(np.concatenate(signed), buckets,
-                                            node=np.concatenate(nodes)),
+                    key = np.concatenate(signed)
+                    yield pd.DataFrame(pack(key, buckets, key=key, node=np.concatenate(nodes)),
                                        columns=["bucket", "key", "node"])
                 if len(seen) > 1_000_000:  # only spares work for copies within a task
                     seen.clear()

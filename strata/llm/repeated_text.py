@@ -100,8 +100,15 @@ def _reply(found: dict[str, np.ndarray], parts: int, open_: bool):
             yield {"part": row["bucket"], "open": open_} | {k: row[k] for k in FOUND}
 
 
+def _entries(found: dict[str, np.ndarray], buckets: int):
+    """Entries as rows for the buckets of their keys."""
+    upper = found | {"key": found["key"] >> np.uint64(32)}
+    return pack(found["key"], buckets, **{k: upper[k].astype(t) for k, t in ENTRY.items()})
+
+
 REPLY = "part int, open boolean, doc binary, start binary, more binary"
-ENTRY = {"key": "u8", "tag": "u4", **FOUND}
+#: What is exchanged of a phrase or string; key holds the upper half of its hash.
+ENTRY = {"key": "u4", "tag": "u4", **FOUND}
 
 
 def _offer(length: int, buckets: int, parts: int):
@@ -112,18 +119,27 @@ def _offer(length: int, buckets: int, parts: int):
                 found = phrases(texts, length)
                 found["doc"] = np.array(ids, np.int64)[found.pop("text").astype(np.int64)]
                 first = _first_only(found, ("tag", "key"))
-                rows = list(_reply({k: v[~first] for k, v in found.items()}, parts, False))
-                rows += pack(found["key"][first], buckets, **{
-                    k: found[k][first].astype(t) for k, t in ENTRY.items() if k != "key"})
+                rows = [r | {"bucket": r["part"] % buckets} for r in _reply(
+                    {k: v[~first] for k, v in found.items()}, parts, False)]
+                rows += _entries({k: v[first] for k, v in found.items()}, buckets)
                 if rows:
-                    yield pd.DataFrame(rows, columns=["bucket", *ENTRY, "part", "open"])
+                    yield pd.DataFrame(rows, columns=["bucket", *ENTRY, "part"])
     return run
 
 
 def _look_up(parts: int):
-    """The dictionary of a bucket: answers repeats, and phrases that need a closer look (open)."""
+    """The dictionary of a bucket: answers repeats, and phrases that need a closer look (open).
+
+    Rows that carry a part are answers already and pass.
+    """
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found = unpack(frames, **ENTRY)
+        asked = []
+        for frame in frames:
+            asked.append(frame[frame["part"].isna()])
+            answers = frame[frame["part"].notna()]
+            if len(answers):
+                yield answers.assign(open=False)[["part", "open", *FOUND]].astype({"part": int})
+        found = unpack(asked, **ENTRY)
         order = np.argsort(found["key"])
         same = np.diff(found["key"][order]) == 0
         shared = order[np.append(same, False) | np.append(False, same)]
@@ -162,10 +178,9 @@ def _single_strings(length: int, buckets: int):
             text = np.searchsorted(ids, asked["doc"])
             found = strings(texts, text, asked["start"], asked["more"], length)
             found |= {"doc": ids[found.pop("text")], "more": np.zeros(len(found["key"])),
-                      "tag": np.zeros(len(found["key"]))}
-            rows = list(pack(found["key"], buckets, **{
-                k: found[k].astype(t) for k, t in ENTRY.items() if k != "key"}))
-        return pd.DataFrame(rows, columns=["bucket", *ENTRY])
+                      "tag": found["key"]}
+            rows = list(_entries(found, buckets))
+        return pd.DataFrame(rows, columns=["bucket", *ENTRY, "part"])
     return run
 
 
@@ -203,21 +218,17 @@ def remove_repeats(documents: DataFrame, length: int = 50, part_bytes: int = 4_0
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     parts = max(tasks, total // part_bytes + 1)
     buckets = max(tasks, total // bucket_bytes + 1)
-    entry = ", ".join(["bucket int", *(f"{k} binary" for k in ENTRY)])
-    offered = cut(documents.mapInPandas(_offer(length, buckets, parts),
-                                        f"{entry}, part int, open boolean"))
-    replies = ["part", "open", *FOUND]
+    entry = ", ".join(["bucket int", *(f"{k} binary" for k in ENTRY), "part int"])
 
     def looked_up(entries: DataFrame) -> DataFrame:
-        return (entries.repartitionById(buckets, F.col("bucket")).select(*ENTRY)
-                .mapInPandas(_look_up(parts), REPLY))
+        return cut(entries.repartitionById(buckets, F.col("bucket")).select(*ENTRY, "part")
+                   .mapInPandas(_look_up(parts), REPLY))
 
-    answered = cut(looked_up(offered.where("bucket is not null")))
+    answered = looked_up(documents.mapInPandas(_offer(length, buckets, parts), entry))
     by_part = documents.withColumn("part", F.pmod("doc_id", F.lit(parts)).cast("int"))
     open_ = by_part.groupBy("part").cogroup(answered.where("open").groupBy("part"))
-    closer = cut(looked_up(open_.applyInPandas(_single_strings(length, buckets), entry)))
-    gone = offered.where("part is not null").select(replies).unionByName(
-        answered.where("not open")).unionByName(closer)
+    closer = looked_up(open_.applyInPandas(_single_strings(length, buckets), entry))
+    gone = answered.unionByName(closer).where("not open")
     return by_part.groupBy("part").cogroup(gone.groupBy("part")).applyInPandas(
         _remove(length),
         "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
