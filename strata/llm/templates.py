@@ -9,8 +9,10 @@ of windows found in consistent alignments decides.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -33,80 +35,88 @@ FILTER_BITS = 1 << 26
 
 
 class Vocabulary(dict):
-    """Numbers words as they come, and keeps hash, kind and sentence end of each."""
+    """Numbers words as they come, and keeps what matters of each."""
+
+    FACTS = np.dtype([("value", "u8"), ("kind", "i1"), ("ends", "?"), ("empty", "?")])
 
     def __init__(self):
-        self.facts: list[tuple[int, int, bool, bool]] = []
+        self.new: list[tuple[int, int, bool, bool]] = []
+        self.known = np.zeros(0, self.FACTS)
 
     def __missing__(self, word: str) -> int:
         bare = word.strip(PUNCTUATION) or word.strip("\x00")
-        kind = (NUMBER if NUMERIC.match(bare) else UNIT if bare.lower() in UNITS
-                else NAME if bare[:1].isupper() else WORD)
-        value = hash_text(bare.lower())
-        self.facts.append((value, kind, word[-1] in "\x00.!?:", not bare))
-        self[word] = n = len(self.facts) - 1
+        lowered = bare.lower()
+        kind = (NAME if bare[:1].isupper() else UNIT if lowered in UNITS
+                else NUMBER if NUMERIC.match(bare) else WORD)
+        value = hashlib.blake2b(lowered.encode("utf-8", "surrogatepass"), digest_size=8).digest()
+        self.new.append((int.from_bytes(value), kind, word[-1] in "\x00.!?:", not bare))
+        self[word] = n = len(self)
         return n
 
-    def read(self, text: str) -> np.ndarray:
-        """The numbers of a text's words; the last word of a line ends a sentence."""
-        return np.fromiter(map(self.__getitem__, text.replace("\n", "\x00 ").split()), np.int64)
-
-
-def hash_text(text: str) -> int:
-    data = np.frombuffer(text.encode("utf-8", "surrogatepass") + b"\0", np.uint8)
-    weights = powers(BASE, len(data))
-    return int(mix(np.sum((data + np.uint64(1)) * weights, dtype=np.uint64).reshape(1))[0])
-
-
-def _windows(ids: np.ndarray, facts: np.ndarray, words: int) -> tuple[np.ndarray, ...]:
-    """Hashes of the windows of template words, slot values, and which windows tell something."""
-    value, kind, ends, empty = (facts[x][ids] for x in ("value", "kind", "ends", "empty"))
-    after_end = np.append(True, ends[:-1])
-    after_number = np.append(False, kind[:-1] == NUMBER)
+    def read(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Facts of the words of all texts, and where each text begins.
+
+        The last word of a line ends a sentence.
+        """
+        words = [[self[w] for w in t.replace("\n", "\x00 ").split()] for t in texts]
+        self.known = np.append(self.known, np.array(self.new, self.FACTS))
+        self.new = []
+        ids = np.fromiter(chain.from_iterable(words), np.int64)
+        return self.known[ids], np.append(0, np.cumsum([len(w) for w in words]))
+
+
+def _windows(facts: np.ndarray, edge: np.ndarray, words: int) -> tuple[np.ndarray, ...]:
+    """Hashes of all windows of template words, each word's slot value (0: none), and which
+    windows lie in one text and have at least two plain words."""
+    begins = np.zeros(len(facts), bool)
+    begins[edge[:-1][np.diff(edge) > 0]] = True
+    after_end = begins | np.append(True, facts["ends"][:-1])
+    after_number = ~begins & np.append(False, facts["kind"][:-1] == NUMBER)
+    kind = facts["kind"]
     slot = (kind == NUMBER) | (kind == NAME) & ~after_end | (kind == UNIT) & after_number
-    code = np.where(slot, kind.astype(np.uint64), value)
-    n = len(ids) - words + 1
-    hashes, literal = np.zeros(max(n, 0), np.uint64), np.zeros(max(n, 0), np.int8)
+    code = mix(np.where(slot, kind.astype(np.uint64), facts["value"]))
+    plain = (~slot & ~facts["empty"]).astype(np.int8)
+    n = max(0, len(facts) - words + 1)
+    hashes, literal, crossing = np.zeros(n, np.uint64), np.zeros(n, np.int8), np.zeros(n, bool)
     for k, weight in enumerate(powers(BASE, words)):
-        if n > 0:
-            hashes += mix(code[k:k + n]) * weight
-            literal += ~slot[k:k + n] & ~empty[k:k + n]
-    return mix(hashes), np.where(slot, value, np.uint64(0)), literal >= 2
+        hashes += code[k:k + n] * weight
+        literal += plain[k:k + n]
+        if k:
+            crossing |= begins[k:k + n]
+    return mix(hashes), np.where(slot, facts["value"], np.uint64(0)), (literal >= 2) & ~crossing
 
 
-FACTS = np.dtype([("value", "u8"), ("kind", "i1"), ("ends", "?"), ("empty", "?")])
+def _groups(frame: pd.DataFrame, size: int = 1_000_000) -> Iterator[tuple[np.ndarray, list[str]]]:
+    """Ids and texts of a frame in groups of about `size` characters, without null texts."""
+    frame = frame[frame["text"].notna()]
+    group = frame["text"].str.len().cumsum() // size
+    for _, some in frame.groupby(group, sort=False):
+        yield some["id"].to_numpy(), some["text"].tolist()
 
 
 def _read(id_name: str, words: int, skip: int, bits=None):
     """Rows of windows: id, position, hash and slot values; with bits, only windows in them."""
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        vocabulary, facts = Vocabulary(), np.zeros(0, FACTS)
-        found = bits.value if bits is not None else None
+        vocabulary = Vocabulary()
         for frame in frames:
-            rows = []
-            for row_id, text in zip(frame["id"], frame["text"]):
-                if not isinstance(text, str):
-                    continue
-                ids = vocabulary.read(text)[skip:]
-                if len(facts) < len(vocabulary.facts):
-                    facts = np.append(facts, np.array(vocabulary.facts[len(facts):], FACTS))
-                if len(ids) < words:
-                    continue
-                hashes, slots, told = _windows(ids, facts, words)
-                if found is not None:
+            for ids, texts in _groups(frame):
+                facts, edge = vocabulary.read(texts)
+                hashes, slots, told = _windows(facts, edge, words)
+                if bits is not None:
                     bit = hashes % np.uint64(FILTER_BITS)
-                    told &= (found[(bit >> np.uint64(3)).astype(np.int64)]
-                             >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-                for at in np.flatnonzero(told):
-                    rows.append((row_id, at, hashes[at:at + 1].view(np.int64)[0],
-                                 slots[at:at + words].view(np.int64)))
-                if len(vocabulary) > 500_000:  # words met so far are only remembered for speed
-                    vocabulary, facts = Vocabulary(), facts[:0]
-                if len(rows) > 50_000:
-                    yield pd.DataFrame(rows, columns=[id_name, "position", "window", "slots"])
-                    rows = []
-            if rows:
-                yield pd.DataFrame(rows, columns=[id_name, "position", "window", "slots"])
+                    held = bits.value[(bit >> np.uint64(3)).astype(np.int64)]
+                    told &= (held >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+                at = np.flatnonzero(told)
+                text = np.searchsorted(edge, at, side="right") - 1
+                keep = at - edge[text] >= skip
+                at, text = at[keep], text[keep]
+                if len(at):
+                    yield pd.DataFrame({
+                        id_name: ids[text], "position": at - edge[text],
+                        "window": hashes[at].view(np.int64),
+                        "slots": [slots[i:i + words].view(np.int64) for i in at]})
+                if len(vocabulary) > 1_000_000:  # words are only remembered for speed
+                    vocabulary = Vocabulary()
     return run
 
 
