@@ -42,9 +42,9 @@ flags AS (
     coalesce(di_savings IS NULL OR sav_i BETWEEN 0 AND 100, false) AS v08,
     coalesce(di_max_incentive IS NULL OR max_i >= 0, false) AS v09,
     coalesce(di_min_incentive IS NULL OR min_i >= 0, false) AS v10,
-    coalesce(static_tier_1 IS NULL OR t1_n >= 0, false) AS v11,
-    coalesce(static_tier_2 IS NULL OR t2_n >= 0, false) AS v12,
-    coalesce(static_tier_3 IS NULL OR t3_n >= 0, false) AS v13,
+    coalesce(static_tier_1 IS NULL OR (t1_n IS NOT NULL AND TRY_CAST(trim(static_tier_1) AS DOUBLE) >= 0), false) AS v11,
+    coalesce(static_tier_2 IS NULL OR (t2_n IS NOT NULL AND TRY_CAST(trim(static_tier_2) AS DOUBLE) >= 0), false) AS v12,
+    coalesce(static_tier_3 IS NULL OR (t3_n IS NOT NULL AND TRY_CAST(trim(static_tier_3) AS DOUBLE) >= 0), false) AS v13,
     coalesce(ity NOT IN ('dynamic', 'static', 'cto')
       OR (ity = 'cto' AND di_savings IS NULL AND di_max_incentive IS NULL AND di_min_incentive IS NULL
           AND static_tier_1 IS NULL AND static_tier_2 IS NULL AND static_tier_3 IS NULL)

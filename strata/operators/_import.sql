@@ -4,10 +4,27 @@
 -- include: _quarantine
 -- include: _complete
 pick AS (SELECT min(sheet_id) AS sid FROM complete),
+-- A conflict stops an import only between rows that pass validation.
+valid_melted AS (
+  SELECT DISTINCT mr.* FROM melted_raw mr
+  JOIN quarantine_rows q ON q.sheet_id = mr.sheet_id AND q.line_no = mr.line_no
+       AND q.reason IS DISTINCT FROM 'validation'
+),
+valid_conflicts AS (
+  SELECT sheet_id, level, entity_id, procedure_id, setting_id FROM valid_melted
+  GROUP BY ALL HAVING count(DISTINCT value_new) + max(CAST(value_new IS NULL AS INT)) >= 2
+),
+rejected_lines AS (
+  SELECT sheet_id, line_no FROM quarantine_rows WHERE reason IS NOT NULL AND reason <> 'conflict'
+  UNION
+  SELECT m.sheet_id, m.line_no FROM valid_melted m
+  JOIN valid_conflicts c ON c.sheet_id = m.sheet_id AND c.level = m.level AND c.entity_id = m.entity_id
+       AND c.procedure_id IS NOT DISTINCT FROM m.procedure_id AND c.setting_id = m.setting_id
+),
 accepted_changes AS (
   SELECT DISTINCT m.sheet_id, m.level, m.entity_id, m.procedure_id, m.setting_id, m.value_new
   FROM melted_raw m
-  JOIN quarantine_rows q ON q.sheet_id = m.sheet_id AND q.line_no = m.line_no AND q.reason IS NULL
+  ANTI JOIN rejected_lines r ON r.sheet_id = m.sheet_id AND r.line_no = m.line_no
   WHERE m.sheet_id IN (SELECT sheet_id FROM complete)
 ),
 import_old AS (

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.catalog import CHAINS, CONFIG_SETTINGS, DEFAULT_LEVEL, config_defaults
 from strata.operators.overrides import level_settings
+from strata.session import cut
 from strata.sources import Tables
 
 
@@ -41,7 +42,8 @@ def chain_values(scopes: DataFrame, t: Tables, defaults: dict[int, str | None] |
         for pos, (olevel, ecol, per_proc) in enumerate(links):
             key = (olevel, per_proc)
             if key not in per_level:
-                per_level[key] = level_settings(t.setting_overrides, olevel, per_proc, "_v")
+                # A written table as join input lets Spark split a client that many share.
+                per_level[key] = cut(level_settings(t.setting_overrides, olevel, per_proc, "_v"))
             pre = _link_prefix(pos)
             vals = per_level[key].select(
                 F.col("entity_id").alias(f"{pre}e"),

@@ -5,7 +5,9 @@ holding a third of all rows would be numbered by one core. Instead the rows
 are range-partitioned on (group, order), which splits a large group across
 many balanced tasks; each task counts its rows per group, a small per
 (partition, group) summary gives each task its starting offset, and the
-number is that offset plus the position inside the task.
+number is that offset plus the position inside the task. The arranged rows are
+written once and both steps read them: range partitioning samples its input,
+so arranging the rows a second time could draw other bounds.
 """
 
 from __future__ import annotations
@@ -13,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.session import cut
+
 
 def number_within(df: DataFrame, group: list[str], order: list[Column], name: str,
                   partitions: int | None = None) -> DataFrame:
@@ -24,9 +28,9 @@ def number_within(df: DataFrame, group: list[str], order: list[Column], name: st
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(g).asc_nulls_last() for g in group] + order
-    ranged = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-              .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_mid", F.monotonically_increasing_id()))
+    ranged = cut(df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+                 .withColumn("_pid", F.spark_partition_id())
+                 .withColumn("_mid", F.monotonically_increasing_id()))
     summary = ranged.groupBy("_pid", *group).agg(F.count(F.lit(1)).alias("_n"),
                                                  F.min("_mid").alias("_first"))
     before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(

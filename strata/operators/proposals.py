@@ -118,12 +118,14 @@ def conflicting_sheet_keys(t: Tables) -> DataFrame:
     return conflicting_keys(melt_rows(resolved_kept_rows(t), t.setting_catalog))
 
 
-def quarantine(t: Tables, rows: DataFrame | None = None) -> DataFrame:
+def quarantine(t: Tables, rows: DataFrame | None = None,
+               valid_rivals: bool = False) -> DataFrame:
     """Every distinct kept row with accepted and the first reason it is rejected.
 
     Reasons in order: validation, unsupported level, unresolved entity,
     ambiguous entity, bad procedure key (no key, or a key shared by two
-    catalog codes), conflict (the sheet gives one of its keys another value).
+    catalog codes), conflict (the sheet gives one of its keys another value;
+    with `valid_rivals`, on a row that passes validation).
     """
     rows = kept_rows(t.sheet_rows) if rows is None else rows
     flagged = flag_rows(rows, t)
@@ -133,7 +135,8 @@ def quarantine(t: Tables, rows: DataFrame | None = None) -> DataFrame:
                                              F.lit(True).alias("_shared"))
     resolved = resolved.withColumn("_key", procedure_key("treatment_code"))
     resolved = cut(resolved.join(shared, resolved["_key"] == shared["_sk"], "left"))
-    melted = melt_rows(resolved.filter(F.col("status") == "ok"), t.setting_catalog)
+    able = (F.col("status") == "ok") & (~F.col("_fail") if valid_rivals else F.lit(True))
+    melted = melt_rows(resolved.filter(able), t.setting_catalog)
     conflicts = conflicting_keys(melted).select(*[F.col(c).alias(f"_x_{c}")
                                                   for c in ["sheet_id", *KEY]])
     cond = ((melted["sheet_id"] == conflicts["_x_sheet_id"])

@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions import int_value, is_int_text, is_num_text, norm, to_amount
+from strata.functions import int_value, is_int_text, is_num_text, norm
 from strata.operators.catalog import HIERARCHY_LEVELS
 from strata.operators.numbering import number_within
+from strata.session import cut
 from strata.sources import SHEET_TEXT_COLUMNS, Tables
 
 # The sixteen required sheet headers, in template order.
@@ -105,7 +106,8 @@ def _name_lookups(t: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
                   .distinct())
     codes = (t.treatment_catalog.select(F.lower(F.trim("treatment_code")).alias("_tc"))
              .distinct())
-    return client_names, plan_pairs, codes
+    # Written tables as join inputs let Spark split a name that many rows share.
+    return cut(client_names), cut(plan_pairs), codes
 
 
 def _rules(level: Column, has_client: Column, has_plan: Column, has_code: Column) -> list[Column]:
@@ -125,7 +127,8 @@ def _rules(level: Column, has_client: Column, has_plan: Column, has_code: Column
         return c.isNull() | (is_int_text(c) & ok)
 
     def tier_ok(c: Column) -> Column:
-        return c.isNull() | (is_num_text(c) & (to_amount(c) >= 0))
+        # The sign is tested before rounding, which would turn -0.004 into 0.
+        return c.isNull() | (is_num_text(c) & (F.trim(c).try_cast("double") >= 0))
 
     def all_null(cs: list[Column]) -> Column:
         out = F.lit(True)

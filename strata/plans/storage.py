@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs(spark: SparkSession, path: str):
@@ -40,6 +41,9 @@ def write_once(df: DataFrame, folder: str, partition_by: list[str] | None = None
     if found:
         return found
     target = f"{folder.rstrip('/')}/attempt-{uuid.uuid4().hex}"
+    if partition_by:
+        # Few tasks write to each folder; the hash splits a folder with many rows over several.
+        df = df.repartitionByRange(*partition_by, F.xxhash64(*df.columns))
     w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)

@@ -83,10 +83,10 @@ def flush_pending(t: Tables, out_dir: str) -> None:
     spark = t.spark
     out = out_dir.rstrip("/")
     names = subfolders(spark, f"{out}/pending")
-    if not names or names[-1].endswith("-f"):
-        return
-    last = names[-1].split("-")[0]
-    _validate(t, spark.createDataFrame([], ROW_SCHEMA), out, f"{last}-f")
+    if names:
+        batch = names[-1].split("-")[0]
+        turn = sum(n.startswith(f"{batch}-f") for n in names)
+        _validate(t, spark.createDataFrame([], ROW_SCHEMA), out, f"{batch}-f{turn:06d}")
 
 
 def run_validation_stream(t: Tables, landing: str, out_dir: str, checkpoint: str) -> DataFrame:

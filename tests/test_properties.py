@@ -53,3 +53,12 @@ def test_report_plan_has_no_python_or_cartesian(small):
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct",
                 "BroadcastNestedLoopJoin"):
         assert bad not in plan
+
+
+def test_numbering_of_many_rows_with_payload(spark):
+    rows = spark.range(300_000).selectExpr("id % 3 as g", "hash(id) as k", "id",
+                                           "repeat(cast(id as string), 9) as payload")
+    got = number_within(rows, ["g"], [F.col("k").asc(), F.col("id").asc()], "n")
+    found = got.groupBy("g").agg(F.count_distinct("n").alias("d"), F.min("n").alias("lo"),
+                                 F.max("n").alias("hi")).collect()
+    assert {tuple(r)[1:] for r in found} == {(100_000, 1, 100_000)}
