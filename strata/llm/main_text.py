@@ -199,7 +199,8 @@ def build_layout(texts: list[str], rng: random.Random) -> str:
     title = f"<h1>{some()[:60]}</h1>" if rng.random() < 0.8 else ""
     article = tag.replace(">", " data-main>") + title + "".join(paragraphs) + end(tag)
     if rng.random() < 0.3:
-        article = f'<div class="{rng.choice(["wrapper", "page", "container"])}">{article}{around()}</div>'
+        name = rng.choice(["wrapper", "page", "container"])
+        article = f'<div class="{name}">{article}{around()}</div>'
     before, after = ("".join(around() for _ in range(rng.randint(0, 4))) for _ in range(2))
     return f"<html><head><title>x</title></head><body>{before}{article}{after}</body></html>"
 
@@ -260,7 +261,8 @@ def extract_main_text(pages: DataFrame, trees: Trees) -> DataFrame:
                 read = [Page(h if isinstance(h, str) else "") for h in frame["html"][at:at + 200]]
                 likely = shared.value.probabilities(np.concatenate([features(p) for p in read]))
                 edge = np.cumsum([len(p.tags) for p in read])[:-1]
-                texts += [p.read(decode(p.parents, x)) for p, x in zip(read, np.split(likely, edge))]
+                texts += [p.read(decode(p.parents, x))
+                          for p, x in zip(read, np.split(likely, edge))]
             yield frame.assign(text=texts, n_chars=[len(t) for t in texts])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)

@@ -9,7 +9,8 @@ partitions, and any two similar sets share a signature. Sets of at most SMALL sh
 shingle as a partition of its own.
 
 Candidates are pruned by bitmaps (shingles are dealt into bins by hash; bins whose parity differs
-never outnumber the shingles that differ) and then checked on the exact sets. Equal sets are one node throughout, so
+never outnumber the shingles that differ) and then checked on the exact sets. Equal sets are one
+node throughout, so
 copies never meet one by one. Groups with more than `pairs_up_to` members are first linked through
 their smallest member; only members that this leaves in different components are compared further.
 """
@@ -162,7 +163,10 @@ def _close(similarity: float):
 
 
 def _compare_blocks(similarity: float):
-    """Pairs of a block of a large group, from different components, that may be similar."""
+    """Pairs of a block of a large group, from different components, that may be similar.
+
+    A pair that meets in several groups is only looked at in the one with the smallest signature.
+    """
     c = (1 - similarity) / (1 + similarity)
 
     def run(f: pd.DataFrame) -> pd.DataFrame:
@@ -171,17 +175,19 @@ def _compare_blocks(similarity: float):
         right = f[f["part"] == f["part_b"]].reset_index(drop=True)
         size = min(map(len, f["parities"]))
         table = np.stack([_fold(h, size) for h in right["parities"]])
+        group, groups = f["a"].iloc[0], [frozenset(g) for g in right["groups"]]
         n, root, node = (right[x].to_numpy() for x in ("n_shingles", "root", "b"))
         out = []
-        for i, (h, m, r, a) in enumerate(zip(left["parities"], left["n_shingles"], left["root"],
-                                             left["b"])):
+        for h, m, r, a, mine in zip(left["parities"], left["n_shingles"], left["root"], left["b"],
+                                    map(frozenset, left["groups"])):
             able = (root != r) & (np.abs(n - m) <= c * (n + m) + 1e-6)
             if same:
                 able &= node > a
             apart = np.bitwise_count(table ^ _fold(h, size)).sum(1)
             able &= apart <= c * (n + m) + 1e-6
             out += [(min(a, node[j]), max(a, node[j])) for j in np.flatnonzero(able)
-                    if _differences(h, right["parities"][j]) <= c * (n[j] + m) + 1e-6]
+                    if min(mine & groups[j]) == group
+                    and _differences(h, right["parities"][j]) <= c * (n[j] + m) + 1e-6]
         return pd.DataFrame(out, columns=["a", "b"], dtype="int64")
     return run
 
@@ -260,6 +266,8 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80,
                  .where("lo <> hi").select("a"))
         open_ = cut(placed.join(split, "a").join(nodes.select(
             F.col("set_key").alias("b"), "n_shingles", "parities"), "b"))
+        groups = open_.groupBy("b").agg(F.collect_set("a").alias("groups"))
+        open_ = cut(open_.join(groups, "b"))
         more = (block_pairs(open_, ["a"], "b", block).groupBy("a", "part_a", "part_b")
                 .applyInPandas(_compare_blocks(similarity), "a bigint, b bigint"))
         links = links.unionByName(checked(more.distinct()))
