@@ -150,8 +150,8 @@ def conflicting_sheet_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_sheet_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Accepted and rejected kept rows, with the reason."""
-    return _proposals.quarantine_sheet_rows(_t(spark, root))
+    """Accepted and rejected kept rows, with the reason; both are also written, by sheet."""
+    return _imports.write_quarantine(_t(spark, root), work_dir(spark, "quarantine", fresh=True))
 
 
 def stored_setting_values(spark: SparkSession, root: str) -> DataFrame:
