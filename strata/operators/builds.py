@@ -174,8 +174,9 @@ def create_build(t: Tables, changes: DataFrame, build_id: int | None, name: str
     """The header row and the detail rows of a new undeployed build.
 
     `changes` holds level, entity_id, procedure_id, setting_id, value_new,
-    value_old and optionally value_old_stored, value_old_effective and
-    entity_name. The operation is classified against the stored value.
+    value_old_stored, value_old_effective and optionally entity_name. Both old
+    values are needed: an exact rollback restores the stored one, a pinned
+    rollback the inherited one. The operation is classified against the stored.
     Detail ids continue after the ledger's largest.
     """
     spark = changes.sparkSession
@@ -185,23 +186,20 @@ def create_build(t: Tables, changes: DataFrame, build_id: int | None, name: str
     header = spark.createDataFrame(
         [(build_id, label, False, None, None, ticket, import_type, environment, notes, at, actor)],
         SCHEMAS["change_builds"])
-    cols = set(changes.columns)
-    stored = F.col("value_old_stored") if "value_old_stored" in cols else F.col("value_old")
-    effective = (F.col("value_old_effective") if "value_old_effective" in cols
-                 else F.col("value_old"))
-    name_col = F.col("entity_name") if "entity_name" in cols else F.lit(None).cast("string")
+    name_col = (F.col("entity_name") if "entity_name" in changes.columns
+                else F.lit(None).cast("string"))
     base = max_id(t.build_changes, "detail_id")
     numbered = number_within(
         changes.withColumn("_g", F.lit(1)), ["_g"],
         [F.col(c).asc_nulls_first() for c in ("level", "entity_id", "procedure_id", "setting_id",
                                               "value_new")], "_n")
-    op = operation_of(F.col("value_new"), stored)
+    op = operation_of(F.col("value_new"), F.col("value_old_stored"))
     detail = numbered.select(
         (F.lit(base) + F.col("_n")).cast("bigint").alias("detail_id"),
         F.lit(build_id).cast("bigint").alias("build_id"), F.col("level").cast("int"),
         F.col("entity_id").cast("bigint"), name_col.alias("entity_name"),
         F.col("procedure_id").cast("bigint"), F.col("setting_id").cast("int"), "value_new",
-        stored.alias("value_old"), effective.alias("value_old_effective"),
+        F.col("value_old_stored").alias("value_old"), "value_old_effective",
         operation_id_of(op).alias("operation_id"))
     return header, detail
 
