@@ -62,7 +62,7 @@ def phrases(texts: list[bytes], length: int) -> dict[str, np.ndarray]:
     last = np.minimum(np.append(start[1:], n) - 1, ends)
     start, last, text = (x[start <= ends] for x in (start, last, text))
     tag = mix(spans(running, start, last + length) + (trigger[start] - start).astype(np.uint64))
-    return {"key": hashes[trigger[start]], "tag": tag.astype(np.uint32), "text": text,
+    return {"key": hashes[trigger[start]], "tag": tag, "text": text,
             "start": start - edge[text], "more": last - start}
 
 
@@ -107,8 +107,9 @@ def _entries(found: dict[str, np.ndarray], buckets: int):
 
 
 REPLY = "part int, open boolean, doc binary, start binary, more binary"
-#: What is exchanged of a phrase or string; key holds the upper half of its hash.
-ENTRY = {"key": "u4", "tag": "u4", **FOUND}
+#: What is exchanged of a phrase or string. The key holds the upper half of a hash; the tag alone
+#: tells contents apart, as a common passage has as many phrases with one key as it has neighbours.
+ENTRY = {"key": "u4", "tag": "u8", **FOUND}
 
 
 def _offer(length: int, buckets: int, parts: int):
@@ -149,7 +150,8 @@ def _look_up(parts: int):
         found = {k: v[first] for k, v in found.items()}
         if len(found["key"]):
             _, at = np.unique(found["key"], return_inverse=True)
-            low, high = np.full(at.max() + 1, 2**32 - 1), np.zeros(at.max() + 1, np.int64)
+            high = np.zeros(at.max() + 1, np.uint64)
+            low = ~high
             np.minimum.at(low, at, found["tag"])
             np.maximum.at(high, at, found["tag"])
             differ = (low < high)[at]

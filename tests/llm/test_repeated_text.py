@@ -47,6 +47,14 @@ def test_every_string_is_judged(spark):
         assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got} == want
 
 
+def test_common_passage_between_different_neighbours(spark):
+    """Every text is one string of 50 bytes that no other text has."""
+    frame = spark.range(400_000).selectExpr(
+        "id doc_id", "concat(lpad(id, 15, '0'), ' all rights reserved by the publisher') text")
+    frame = frame.selectExpr("doc_id", "substr(text, 1, 50) text")
+    assert remove_repeats(frame).where("n_removed > 0").count() == 0
+
+
 def test_given_documents(spark, sf001):
     rows = [tuple(r) for r in spark.read.parquet(f"{sf001}/documents.parquet")
             .select("doc_id", "text").collect()]
