@@ -2,9 +2,9 @@
 
 Texts become templates: a number, a name (a capital inside a sentence) or a unit after a number is
 replaced by a placeholder of its type, every other word by itself in lower case. Windows of
-template words are joined by hash. Along one alignment of an item, its values must map one to one
-to the document's values (a question with every 5 turned into 7 is consistent); the item's share
-of windows found in consistent alignments decides.
+template words are joined by hash. Along one alignment of an item, each of its values may stay or
+turn into one other value (a question with every 5 turned into 7 is consistent), the one met most
+often; windows with any other value don't count. The item's share of windows found decides.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.hashing import BASE, mix, powers
@@ -94,27 +94,35 @@ def _groups(frame: pd.DataFrame, size: int = 1_000_000) -> Iterator[tuple[np.nda
         yield some["id"].to_numpy(), some["text"].tolist()
 
 
-def _read(id_name: str, words: int, skip: int, bits=None):
-    """Rows of windows: id, position, hash and slot values; with bits, only windows in them."""
+def _read(id_name: str, sizes: list[int], bits=None):
+    """Rows of windows: id, position, hash and slot values.
+
+    With bits, all windows of the given sizes that are in them. Without, those that stand for an
+    item: of the largest size after the first word, or the whole of an item that is no longer.
+    """
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         vocabulary = Vocabulary()
         for frame in frames:
             for ids, texts in _groups(frame):
                 facts, edge = vocabulary.read(texts)
-                hashes, slots, told = _windows(facts, edge, words)
-                if bits is not None:
-                    bit = hashes % np.uint64(FILTER_BITS)
-                    held = bits.value[(bit >> np.uint64(3)).astype(np.int64)]
-                    told &= (held >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-                at = np.flatnonzero(told)
-                text = np.searchsorted(edge, at, side="right") - 1
-                keep = at - edge[text] >= skip
-                at, text = at[keep], text[keep]
-                if len(at):
-                    yield pd.DataFrame({
-                        id_name: ids[text], "position": at - edge[text],
-                        "window": hashes[at].view(np.int64),
-                        "slots": [slots[i:i + words].view(np.int64) for i in at]})
+                for size in sizes:
+                    hashes, slots, told = _windows(facts, edge, size)
+                    if bits is not None:
+                        bit = hashes % np.uint64(FILTER_BITS)
+                        held = bits.value[(bit >> np.uint64(3)).astype(np.int64)]
+                        told &= (held >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+                    at = np.flatnonzero(told)
+                    text = np.searchsorted(edge, at, side="right") - 1
+                    if bits is None:
+                        length = np.diff(edge)[text]
+                        keep = (length == size) | (
+                            (length > size) & (size == max(sizes)) & (at > edge[text]))
+                        at, text = at[keep], text[keep]
+                    if len(at):
+                        yield pd.DataFrame({
+                            id_name: ids[text], "position": at - edge[text],
+                            "window": hashes[at].view(np.int64),
+                            "slots": [slots[i:i + size].view(np.int64) for i in at]})
                 if len(vocabulary) > 1_000_000:  # words are only remembered for speed
                     vocabulary = Vocabulary()
     return run
@@ -131,39 +139,58 @@ def _filter(items: DataFrame) -> np.ndarray:
     return bits
 
 
+def _consistent(windows: Column) -> Column:
+    """Positions of an alignment's windows whose values all stay or turn as they usually do."""
+    changes = F.filter(F.flatten(windows["values"]), lambda x: x["item"] != x["doc"])
+    counted = F.transform(F.array(changes), lambda every: F.transform(
+        F.array_distinct(every), lambda x: F.struct(
+            x["item"].alias("item"), F.size(F.filter(every, lambda y: y == x)).alias("n"),
+            x["doc"].alias("doc"))))
+    usual = F.transform(counted, lambda every: F.filter(every, lambda x: ~F.exists(
+        every, lambda y: (y["item"] == x["item"]) & (y > x))))
+    # Arrays of one element, so that each step is computed once and not for every window.
+    return F.flatten(F.transform(usual, lambda known: F.transform(
+        F.filter(windows, lambda w: F.forall(
+            w["values"], lambda v: (v["item"] == v["doc"]) | F.exists(
+                known, lambda x: (x["item"] == v["item"]) & (x["doc"] == v["doc"])))),
+        lambda w: w["position"])))
+
+
 def find_items(documents: DataFrame, benchmark: DataFrame, words: int = 5,
                min_share: float = 0.8) -> DataFrame:
     """Pairs (doc_id, item_id) of documents (doc_id, text) that hold a benchmark item.
 
     Also returns share (of the item's windows found, at least min_share) and changed (whether
     numbers, names or units differ). An item's first word is left out: its capital tells nothing.
-    Windows with fewer than two plain words are left out too, so items of fewer than words + 1
-    words, or of placeholders only, are never found. Null and empty texts hold nothing. Equal
+    Items of at most `words` words are looked up as a whole, with the first. Windows with fewer than
+    two plain words are left out, so items of placeholders only are never found; nor are items of
+    one or two words, which any text may have. Null and empty texts hold nothing. Equal
     doc_ids count as one document, equal item_ids as one item. Other columns are not read.
     """
     spark = documents.sparkSession
     schema = "position int, window bigint, slots array<bigint>"
     items = cut(benchmark.where("item_id is not null").select(F.col("item_id").alias("id"), "text")
-                .mapInPandas(_read("item_id", words, 1), "item_id bigint, " + schema))
+                .mapInPandas(_read("item_id", [*range(3, words), words]),
+                             "item_id bigint, " + schema))
+    sizes = [r[0] for r in items.select(F.size("slots")).distinct().collect()]
     bits = spark.sparkContext.broadcast(_filter(items))
     held = documents.select(F.col("doc_id").cast("bigint").alias("id"), "text").mapInPandas(
-        _read("doc_id", words, 0, bits), "doc_id bigint, " + schema)
-    sizes = items.groupBy("item_id").agg(F.count_distinct("position").alias("windows"))
+        _read("doc_id", sizes, bits), "doc_id bigint, " + schema)
+    totals = items.groupBy("item_id").agg(F.count_distinct("position").alias("windows"))
     met = held.select("doc_id", "window", F.col("position").alias("_at"),
                       F.col("slots").alias("_theirs")).join(items, "window")
     values = F.filter(F.arrays_zip(F.col("slots").alias("item"), F.col("_theirs").alias("doc")),
                       lambda x: x["item"] != 0)
-    lined_up = (met.withColumn("_values", values)
-                .groupBy("doc_id", "item_id", (F.col("_at") - F.col("position")).alias("_offset"))
-                .agg(F.collect_set("position").alias("_found"),
-                     F.array_distinct(F.flatten(F.collect_set("_values"))).alias("_values")))
-    one_to_one = ((F.size(F.array_distinct("_values.item")) == F.size("_values"))
-                  & (F.size(F.array_distinct("_values.doc")) == F.size("_values")))
-    changed = F.exists("_values", lambda x: x["item"] != x["doc"])
-    return (lined_up.where(one_to_one).groupBy("doc_id", "item_id")
+    offset = (F.col("_at") - F.col("position")).alias("_offset")
+    lined_up = (met.groupBy("doc_id", "item_id", offset)
+                .agg(F.collect_set(F.struct("position", values.alias("values"))).alias("_windows")))
+    changed = F.exists(F.flatten("_windows.values"), lambda x: x["item"] != x["doc"])
+    return (lined_up.select("doc_id", "item_id", changed.alias("changed"),
+                            _consistent(F.col("_windows")).alias("_found"))
+            .groupBy("doc_id", "item_id")
             .agg(F.size(F.array_distinct(F.flatten(F.collect_set("_found")))).alias("_found"),
-                 F.bool_and(changed).alias("changed"))
-            .join(sizes, "item_id").withColumn("share", F.col("_found") / F.col("windows"))
+                 F.bool_and("changed").alias("changed"))
+            .join(totals, "item_id").withColumn("share", F.col("_found") / F.col("windows"))
             .where(F.col("share") >= min_share).select("doc_id", "item_id", "share", "changed"))
 
 

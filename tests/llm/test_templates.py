@@ -22,6 +22,21 @@ def test_changed_values_must_be_consistent(spark):
     assert got == {(10, 1): False, (11, 1): True, (13, 2): True, (None, 2): False}
 
 
+def test_contradicting_values_cost_only_their_windows(spark):
+    """Made-up copies in which one of two equal numbers changed, or two numbers became equal."""
+    items = spark.createDataFrame(
+        [(1, "A farmer has 5 cows and 3 goats and sells 5 of them at the market"),
+         (2, "Who painted the ceiling?"), (3, "Is 7 prime?")], "item_id long, text string")
+    documents = spark.createDataFrame(
+        [(1, "A farmer has 5 cows and 3 goats and sells 6 of them at the market"),
+         (2, "A farmer has 4 cows and 4 goats and sells 4 of them at the market"),
+         (3, "A farmer has 6 cows and 3 goats and sells 7 of them at the market"),
+         (4, "They asked: who painted the ceiling? Nobody knew. Is 9 prime?"),
+         (5, "Someone painted the ceiling.")], "doc_id long, text string")
+    got = {(r.doc_id, r.item_id): r.changed for r in find_items(documents, items).collect()}
+    assert got == {(1, 1): True, (2, 1): True, (4, 2): False, (4, 3): True}
+
+
 def test_items_placed_in_given_documents(spark, sf01):
     items = spark.read.parquet(f"{sf01}/benchmark.parquet").collect()
     documents = spark.read.parquet(f"{sf01}/documents.parquet").select("doc_id", "text").collect()
