@@ -5,9 +5,12 @@ from __future__ import annotations
 import re
 from html import unescape
 
+#: Comments, elements without text of the page (an svg may close itself), and all other tags.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?:!|\?)[^>]*+>?"
-    r"|<(script|style|noscript|template|textarea|iframe|svg|title)\b[^>]*+>.*?(?:</\1\s*+>|\Z)"
+    r"|<svg(?=[\s/])(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+(?<=/)>"
+    r"|<(script|style|noscript|template|textarea|iframe|svg|title)(?=[\s/>])[^>]*+>"
+    r".*?(?:</\1\s*+>|\Z)"
     r"|<(/?)([a-z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>", re.I | re.S)
 ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 PART = re.compile(r"[a-z]+")

@@ -58,3 +58,9 @@ def test_decoding_is_consistent():
 def test_blocks_and_inline_elements():
     page = Page("<p>a<i>b</i> c<p>d<br>e</p><ul><li>f<li>g</ul>")
     assert page.read([True] * 9) == "ab c d e f g"
+
+
+def test_only_skipped_elements_are_skipped():
+    page = Page("<title>t</title><p>a<svg width='9' label='>'/>b<svg/>c<svg ><text>d</text></svg>e"
+                "<svg-icon name='x'></svg-icon><title-bar>f</title-bar><script src='g'>h</script>i")
+    assert page.read([True] * 9) == "abce f i"
