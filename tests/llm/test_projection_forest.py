@@ -48,6 +48,23 @@ def test_links_match_all_pairs(spark, leaf):
     assert missed <= (0 if leaf == 2000 else 0.02 * sum(w[0] for w in want.values()))
 
 
+def test_default_settings_find_links_among_many_vectors(spark):
+    """Random vectors in groups of near copies, many of them close to the threshold."""
+    rng = np.random.default_rng(5)
+    x = np.repeat(rng.standard_normal((6000, 64)), 4, axis=0)
+    x += rng.standard_normal(x.shape) * rng.uniform(0.02, 0.15, (len(x), 1))
+    frame = spark.createDataFrame([(i, v, 1) for i, v in enumerate(x.tolist())],
+                                  "vec_id long, embedding array<double>, label int")
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    want = np.concatenate([(unit[a:a + 1000] @ unit.T >= 0.98).sum(1) - 1
+                           for a in range(0, len(x), 1000)])
+    got = np.zeros(len(x), int)
+    for r in near_duplicate_vectors(frame).collect():
+        got[r.vec_id] = r.n_links
+    assert want.sum() > 10_000 and (got <= want).all()
+    assert got.sum() >= 0.99 * want.sum(), (got.sum(), want.sum())
+
+
 def test_given_embeddings(spark, sf01):
     rows = [tuple(r) for r in spark.read.parquet(f"{sf01}/embeddings.parquet")
             .select("vec_id", "embedding", "label").collect()]
