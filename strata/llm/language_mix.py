@@ -94,8 +94,7 @@ def _fit(likely: np.ndarray, first: np.ndarray, words: np.ndarray,
     return share, np.add.reduceat(np.log(fit + 1e-30, dtype=np.float64), first)
 
 
-def _proportions(symbols: np.ndarray, begins: np.ndarray, weights: np.ndarray,
-                 most: int) -> np.ndarray:
+def _proportions(symbols: np.ndarray, begins: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Proportions of the languages chosen for each text; all zero for texts without words."""
     out = np.zeros((len(begins), weights.shape[1]), np.float32)
     inside = symbols[1:-1] > 0
@@ -110,7 +109,7 @@ def _proportions(symbols: np.ndarray, begins: np.ndarray, weights: np.ndarray,
     share, _ = _fit(likely, first, words, np.ones((len(used), weights.shape[1])))
     rank = np.argsort(np.argsort(-share, 1, kind="stable"), 1)
     best, cost = None, np.full(len(used), np.inf)
-    for k in range(1, min(most, weights.shape[1]) + 1):
+    for k in range(1, weights.shape[1] + 1):
         tried, fit = _fit(likely, first, words, rank < k)
         penalised = k * np.log(words + 1) - 2 * fit
         best = tried if best is None else np.where((penalised < cost)[:, None], tried, best)
@@ -119,8 +118,8 @@ def _proportions(symbols: np.ndarray, begins: np.ndarray, weights: np.ndarray,
     return out
 
 
-def identify_languages(documents: DataFrame, model: LanguageModel, most: int = 3) -> DataFrame:
-    """documents with lang_pred, score and languages (proportions of up to `most` languages).
+def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
+    """documents with lang_pred, score and languages (proportions of its languages).
 
     lang_pred is the strongest language and score its proportion, 0 to 1. Texts that are null or
     have no letter get `und` and 0. All other columns pass through; columns of those three names
@@ -138,7 +137,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel, most: int = 3
             texts = [t if isinstance(t, str) else "" for t in frame["text"]]
             rows = []
             for which, symbols, begins in _symbols(texts):
-                share = _proportions(symbols, begins, weights, most)
+                share = _proportions(symbols, begins, weights)
                 for at, p in zip(which, share):
                     if p.any() and LETTER.search(texts[at]):
                         top = int(p.argmax())

@@ -21,7 +21,8 @@ def test_mixtures_and_odd_texts(spark):
     model = learn_languages(spark.createDataFrame(known, "doc_id long, lang string, text string"))
     assert model.languages == ["de", "en", "es", "fr"]
     texts = [" ".join([PHRASES["en"]] * 3 + [PHRASES["de"]]), PHRASES["fr"].upper(), None, "",
-             "12 345 !!", (PHRASES["es"] + "\n") * 20_000, "漢字", "x", "…“”"]
+             "12 345 !!", (PHRASES["es"] + "\n") * 20_000, "漢字", "x", "…“”",
+             " ".join(PHRASES.values())]
     frame = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)] + [(None, "", None)],
                                   "doc_id long, text string, score string")
     got = identify_languages(frame, model).collect()
@@ -31,6 +32,7 @@ def test_mixtures_and_odd_texts(spark):
         "en", "fr", "und", "und", "und", "es", "und"]
     assert 0.6 < by_id[0].score < 0.9 and set(by_id[0].languages) == {"en", "de"}
     assert by_id[7].lang_pred in model.languages
+    assert set(by_id[9].languages) == set(PHRASES) and by_id[9].score < 0.4
 
 
 def test_without_documents(spark):
