@@ -65,11 +65,14 @@ class Tokenizers:
                                                          add_special_tokens=False)]
         second = [ids if piece else [self.blank]
                   for piece, ids in zip(pieces, self.b.encode(pieces, num_threads=1))]
-        for i, piece in enumerate(pieces):
-            text = b" " + piece.encode()
-            if not (b"".join([self.bytes_a[x] for x in first[i]]) == text
-                    == b"".join([self.bytes_b[x] for x in second[i]])):
-                first[i] = second[i] = []
+        spell = lambda of, ids: b"".join([of[i] for i in ids])
+        whole = (" " + " ".join(pieces)).encode()
+        if not (spell(self.bytes_a, chain.from_iterable(first)) == whole
+                == spell(self.bytes_b, chain.from_iterable(second))):
+            for i, piece in enumerate(pieces):
+                if not (spell(self.bytes_a, first[i]) == b" " + piece.encode()
+                        == spell(self.bytes_b, second[i])):
+                    first[i] = second[i] = []
         return first, second
 
 
@@ -101,11 +104,12 @@ class Alignments(dict):
         return n
 
     def learn(self) -> None:
-        """Aligns the pieces met since the last call."""
-        if not self.new:
-            return
-        encoded = self.tokenizers.encode(self.new)
+        """Aligns the pieces met since the last call, some at a time to save memory."""
+        for at in range(0, len(self.new), 10_000):
+            self._align(self.tokenizers.encode(self.new[at:at + 10_000]))
         self.new = []
+
+    def _align(self, encoded: tuple[list[list[int]], list[list[int]]]) -> None:
         edges = [np.append(0, np.cumsum([len(ids) for ids in of])) for of in encoded]
         ids = [np.fromiter(chain.from_iterable(of), np.int64) for of in encoded]
         end = [np.cumsum(length[of]) for length, of in zip(self.lengths, ids)]
@@ -137,12 +141,12 @@ CHUNK = """doc_id array<string>, n_a array<bigint>, n_b array<bigint>, n_groups
     times binary"""
 
 
-def _align(files, chunk_bytes: int, remembered: int):
+def _align(files, chunk_size: int, remembered: int):
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizers = Tokenizers(*files.value)
         known = Alignments(tokenizers)
         for frame in frames:
-            size = frame["text"].str.len().fillna(0).cumsum() // chunk_bytes
+            size = frame["text"].str.len().fillna(0).cumsum() // chunk_size
             for _, some in frame.groupby(size, sort=False):
                 texts = [t if isinstance(t, str) else "" for t in some["text"]]
                 pieces = [[known[p] for p in cut_into_pieces(t)] if t else [] for t in texts]
@@ -166,15 +170,14 @@ def _chunk(doc_ids: pd.Series, pieces: list[list[int]], known: Alignments) -> pd
     count = known.sizes[piece, 3]
     first = np.append(0, np.cumsum(known.sizes[:, 3]))[piece]
     link, doc = known.links[_ranges(first, count)], np.repeat(doc, count)
-    order = np.lexsort((link, doc))
-    link, doc = link[order], doc[order]
-    new = np.flatnonzero(np.diff(link, prepend=-1) | np.diff(doc, prepend=-1))
-    times = np.diff(np.append(new, len(link)))
+    pairs = len(known.lengths[0]) * len(known.lengths[1])
+    held, times = np.unique(doc * pairs + link, return_counts=True)
+    doc, link = np.divmod(held, pairs)
     return pd.DataFrame({
         "doc_id": [doc_ids.tolist()], **{n: [x] for n, x in zip(
             ("n_a", "n_b", "n_groups", "n_links"), sizes)}, "groups_sha256": [digests],
-        "n_pairs": [np.bincount(doc[new], minlength=len(pieces))],
-        "pairs": link[new].tobytes(), "times": times.tobytes()})
+        "n_pairs": [np.bincount(doc, minlength=len(pieces))],
+        "pairs": link.tobytes(), "times": times.tobytes()})
 
 
 def _count_pairs(identity, width: int):
@@ -220,7 +223,7 @@ def _rate(identity, same, best, width: int):
 
 
 def align_tokens(documents: DataFrame, byte_level_file: str, piece_file: str,
-                 chunk_bytes: int = 4_000_000, remembered: int = 1_000_000) -> DataFrame:
+                 chunk_size: int = 2_000_000, remembered: int = 400_000) -> DataFrame:
     """How the tokens of a byte-level tokenizer (a) and a sentence-piece model (b) meet.
 
     Per document (doc_id, text): n_a and n_b tokens, n_groups, n_links, n_best (links whose pair
@@ -228,7 +231,8 @@ def align_tokens(documents: DataFrame, byte_level_file: str, piece_file: str,
     added up) and groups_sha256, a digest of the groups as "a1,a2|b1;a3|b2,b3". Both see the text
     with a blank before it. A null or empty text, and one that a tokenizer doesn't give back byte
     by byte, has no tokens: zeros and an empty digest. Rows that repeat a doc_id, or have none,
-    count as documents of their own. Other columns are not read.
+    count as documents of their own. Other columns are not read. chunk_size (characters) and
+    remembered (pieces that a task keeps) set what a task holds at once, not the result.
     """
     spark = documents.sparkSession
     files = []
@@ -239,7 +243,7 @@ def align_tokens(documents: DataFrame, byte_level_file: str, piece_file: str,
     width, size = len(tokenizers.bytes_b), len(tokenizers.bytes_a)
     identity = share(tokenizers.identity)
     aligned = documents.select(F.col("doc_id").cast("string"), F.col("text").cast("string"))
-    held = cut(aligned.mapInPandas(_align(share(files), chunk_bytes, remembered), CHUNK)
+    held = cut(aligned.mapInPandas(_align(share(files), chunk_size, remembered), CHUNK)
                .withColumn("chunk", F.monotonically_increasing_id()))
     met = cut(held.select("chunk", "pairs").mapInPandas(
         _count_pairs(identity, width), "chunk bigint, pair bigint, n bigint"))
