@@ -223,7 +223,7 @@ def _rate(identity, same, best, width: int):
 
 
 def align_tokens(documents: DataFrame, byte_level_file: str, piece_file: str,
-                 chunk_size: int = 2_000_000, remembered: int = 400_000) -> DataFrame:
+                 chunk_size: int = 2_000_000, remembered: int = 250_000) -> DataFrame:
     """How the tokens of a byte-level tokenizer (a) and a sentence-piece model (b) meet.
 
     Per document (doc_id, text): n_a and n_b tokens, n_groups, n_links, n_best (links whose pair
