@@ -22,8 +22,10 @@ from strata.operators import proposals as _proposals
 from strata.operators import report as _report
 from strata.operators import sheets as _sheets
 from strata.operators import scopes as _scopes
+from strata.operators.numbering import number_within
 from strata.plans import deploy as _deploy_plan
 from strata.plans import imports as _imports
+from strata.plans import release as _release
 from strata.plans import reporting as _reporting
 from strata.plans import storage as _storage
 from strata.plans import validation as _validation
@@ -186,6 +188,22 @@ JOB_ACTOR = "strata"
 JOB_TIME = dt.datetime(2027, 1, 1)
 
 
+# Deploys since this moment make the release that rollback_release takes back.
+RELEASE_START = dt.datetime(2026, 7, 1)
+
+
+def release_ledger(spark: SparkSession, root: str) -> Tables:
+    """The tables with the ledger of release builds (release_builds, release_changes)."""
+    return _t(spark, root).repoint(change_builds=f"{root}/release_builds.parquet",
+                                   build_changes=f"{root}/release_changes.parquet")
+
+
+def largest_pending_build(t: Tables) -> int:
+    """The undeployed build with the most change rows (smallest id on ties)."""
+    pending = _builds.pending_builds(t).orderBy(F.desc("n_rows"), "build_id").limit(1).collect()
+    return int(pending[0]["build_id"]) if pending else 0
+
+
 def largest_build(t: Tables) -> int:
     """The build with the most change rows (smallest id on ties): the default subject
     of the single-build views."""
@@ -335,13 +353,20 @@ def _overrides_out(df: DataFrame) -> DataFrame:
 
 
 def deploy_build(spark: SparkSession, root: str) -> DataFrame:
-    """Deploy the first pending build; the next (or, when refused, the same) overrides."""
-    t = _t(spark, root)
-    res = _deploy_plan.run_deploy(t, first_pending_build(t), JOB_ACTOR, JOB_TIME,
+    """Deploy the largest pending release build; the next (or, if refused, the same) overrides."""
+    t = release_ledger(spark, root)
+    res = _deploy_plan.run_deploy(t, largest_pending_build(t), JOB_ACTOR, JOB_TIME,
                                   work_dir(spark, "deploy", fresh=True))
     return _overrides_out(res.tables.setting_overrides)
 
 
+def rollback_release(spark: SparkSession, root: str) -> DataFrame:
+    """Take back all builds deployed since the release began, unless anything drifted."""
+    done = _release.roll_back_since(release_ledger(spark, root), RELEASE_START, JOB_ACTOR, JOB_TIME,
+                                    work_dir(spark, "rollback-release", fresh=True))
+    return _overrides_out(done.tables.setting_overrides)
+
+
 def rollback_build(spark: SparkSession, root: str) -> DataFrame:
     """Roll back the last deployed build exactly, unless it drifted."""
     t = _t(spark, root)
@@ -362,9 +387,10 @@ def rollback_build_pinned(spark: SparkSession, root: str) -> DataFrame:
 def deploy_build_queue(spark: SparkSession, root: str) -> DataFrame:
     """Deploy every pending build in id order, each on the state the previous left."""
     t = _t(spark, root)
-    ids = [int(r["build_id"]) for r in _builds.headers(t.change_builds)
-           .filter(~F.col("is_deployed")).orderBy("build_id").select("build_id").collect()]
-    outcomes, _ = _deploy_plan.run_queue(t, ids, JOB_ACTOR, JOB_TIME,
+    pending = _builds.headers(t.change_builds).filter(~F.col("is_deployed")).select(
+        "build_id", F.lit(1).alias("_all"))
+    queue = number_within(pending, ["_all"], [F.col("build_id").asc()], "position")
+    outcomes, _ = _deploy_plan.run_queue(t, queue, JOB_ACTOR, JOB_TIME,
                                          work_dir(spark, "queue", fresh=True))
     return outcomes
 
@@ -429,6 +455,14 @@ def import_all_sheets(spark: SparkSession, root: str) -> DataFrame:
                                work_dir(spark, "import-all", fresh=True))
 
 
+def release_all_sheets(spark: SparkSession, root: str) -> DataFrame:
+    """Every complete sheet imported and deployed in upload order: one row per change."""
+    done = _release.release_sheets(_t(spark, root), JOB_ACTOR, JOB_TIME,
+                                   work_dir(spark, "release", fresh=True))
+    return done.changes.select("sheet_id", "build_id", "level", "entity_id", "procedure_id",
+                               "setting_id", "value_new", "value_old", "operation")
+
+
 def reimport_no_change_check(spark: SparkSession, root: str) -> DataFrame:
     """Import the first complete sheet, deploy it, and import it again: the second
     import's changes, which should be empty."""

@@ -30,11 +30,23 @@ def _is_tier(c_level: Column, c_setting: Column) -> Column:
     return (c_level == 6) & c_setting.isin(list(TIER_SETTINGS))
 
 
-def config_changes(detail: DataFrame) -> DataFrame:
+def _with_audit(rows: DataFrame, ticket: str | None) -> DataFrame:
+    """Adds ticket, and restarted (false), unless rows bring their own.
+
+    Changes that sum up several builds carry the tickets of all of them; `restarted` says that the
+    value was removed in between, so that its earlier reasons are gone.
+    """
+    if "ticket" not in rows.columns:
+        rows = rows.withColumn("ticket", F.lit(ticket).cast("string"))
+    return rows if "restarted" in rows.columns else rows.withColumn("restarted", F.lit(False))
+
+
+def config_changes(detail: DataFrame, ticket: str | None = None) -> DataFrame:
     """Configuration rows of a detail, one per key (the largest detail_id wins a repeat)."""
-    rows = detail.filter(F.col("setting_id").isin(list(CONFIG_SETTINGS)))
-    w = rows.groupBy(*KEY).agg(F.max(F.struct("detail_id", "value_new")).alias("w"))
-    return w.select(*KEY, F.col("w.value_new").alias("value_new"))
+    rows = _with_audit(detail.filter(F.col("setting_id").isin(list(CONFIG_SETTINGS))), ticket)
+    w = rows.groupBy(*KEY).agg(
+        F.max(F.struct("detail_id", "value_new", "ticket", "restarted")).alias("w"))
+    return w.select(*KEY, "w.value_new", "w.ticket", "w.restarted")
 
 
 def _key_match(a: DataFrame, b: DataFrame, prefix: str) -> Column:
@@ -51,7 +63,7 @@ def apply_settings(overrides: DataFrame, detail: DataFrame, ticket: str | None,
     included. Each build key is replaced by one row holding value_new, with
     the ticket appended to the reason it had; a null value_new removes it.
     """
-    changes = config_changes(detail)
+    changes = config_changes(detail, ticket)
     keys = changes.select(*[F.col(c).alias(f"_b_{c}") for c in KEY])
     kept = overrides.join(keys, _key_match(overrides, keys, "_b_"), "left_anti")
     old = resolve_overrides(overrides_at(changes, overrides)).select(*[F.col(c).alias(f"_o_{c}") for c in KEY],
@@ -59,8 +71,8 @@ def apply_settings(overrides: DataFrame, detail: DataFrame, ticket: str | None,
     new = (changes.filter(F.col("value_new").isNotNull())
            .join(old, _key_match(changes, old, "_o_"), "left"))
     new = new.select(*KEY, F.col("value_new").alias("setting_value"),
-                     append_reason(F.col("_old_reason"), F.lit(ticket).cast("string"))
-                     .alias("modified_reason"),
+                     append_reason(F.when(~F.col("restarted"), F.col("_old_reason")),
+                                   F.col("ticket")).alias("modified_reason"),
                      F.lit(actor).alias("modified_by"),
                      ntz(at).alias("date_modified"))
     return kept.select(*OVERRIDE_COLUMNS).unionByName(new.select(*OVERRIDE_COLUMNS))
@@ -87,40 +99,43 @@ def tier_actions(detail: DataFrame, t: Tables) -> DataFrame:
 
 
 def apply_amounts(amounts: DataFrame, actions: DataFrame, ticket: str | None, actor: str,
-                  at: dt.datetime, min_id: int = 0) -> DataFrame:
+                  at: dt.datetime) -> DataFrame:
     """The next tier amounts table after a build's tier actions.
 
     Updates rewrite the active rows of (tier, procedure) with the new amount,
     modified stamps and the ticket appended to the reason; deletes drop them;
     inserts add one active row with nominal amount 0.00. Rejected actions
-    change nothing. New rows take ids after the largest amount_id (and after
-    `min_id`, for a table that holds only part of all amounts).
+    change nothing. New rows take ids after the largest amount_id. An amount that was deleted and
+    set again in between (restarted) is deleted and inserted anew.
     """
+    actions = _with_audit(actions, ticket)
+    anew = F.col("restarted") & (F.col("action") == "update")
     touch = (actions.filter(F.col("action").isin("update", "delete"))
+             .withColumn("action", F.when(anew, "delete").otherwise(F.col("action")))
              .groupBy("tier_id", "procedure_id")
-             .agg(F.max(F.struct("detail_id", "action", "amount_new")).alias("w"))
+             .agg(F.max(F.struct("detail_id", "action", "amount_new", "ticket")).alias("w"))
              .select(F.col("tier_id").alias("_t"), F.col("procedure_id").alias("_p"),
-                     F.col("w.action").alias("_action"), F.col("w.amount_new").alias("_new")))
+                     F.col("w.action").alias("_action"), F.col("w.amount_new").alias("_new"),
+                     F.col("w.ticket").alias("_ticket")))
     j = amounts.join(touch, (amounts["tier_id"] == touch["_t"])
                      & (amounts["procedure_id"] == touch["_p"]) & amounts["is_active"], "left")
     j = j.filter(F.col("_action").isNull() | (F.col("_action") != "delete"))
     upd = F.col("_action") == "update"
-    tk = F.lit(ticket).cast("string")
     kept = j.select(*[
         F.when(upd, F.col("_new")).otherwise(F.col("amount")).alias("amount") if c == "amount"
         else F.when(upd, F.lit(actor)).otherwise(F.col("modified_by")).alias(c)
         if c == "modified_by"
         else F.when(upd, ntz(at)).otherwise(F.col(c)).alias(c)
         if c == "date_modified"
-        else F.when(upd, append_reason(F.col(c), tk)).otherwise(F.col(c)).alias(c)
+        else F.when(upd, append_reason(F.col(c), F.col("_ticket"))).otherwise(F.col(c)).alias(c)
         if c == "modified_reason"
         else F.col(c)
         for c in AMOUNT_COLUMNS])
-    ins = (actions.filter(F.col("action") == "insert")
+    ins = (actions.filter((F.col("action") == "insert") | anew)
            .groupBy("tier_id", "procedure_id")
-           .agg(F.max(F.struct("detail_id", "amount_new")).alias("w"))
-           .select("tier_id", "procedure_id", F.col("w.amount_new").alias("amount")))
-    base = max(max_id(amounts, "amount_id"), min_id)
+           .agg(F.max(F.struct("detail_id", "amount_new", "ticket")).alias("w"))
+           .select("tier_id", "procedure_id", F.col("w.amount_new").alias("amount"), "w.ticket"))
+    base = max_id(amounts, "amount_id")
     ins = number_within(ins.withColumn("_g", F.lit(1)), ["_g"],
                         [F.col("tier_id").asc(), F.col("procedure_id").asc()], "_n")
     ts = ntz(at)
@@ -131,7 +146,7 @@ def apply_amounts(amounts: DataFrame, actions: DataFrame, ticket: str | None, ac
         F.lit(actor).alias("added_by"), ts.alias("date_added"), ts.alias("date_active"),
         F.lit(None).cast("string").alias("modified_by"),
         F.lit(None).cast("timestamp_ntz").alias("date_modified"),
-        tk.alias("modified_reason"))
+        F.col("ticket").alias("modified_reason"))
     return kept.unionByName(ins)
 
 
@@ -215,7 +230,17 @@ def invert_detail(detail: DataFrame, restore: str = "exact") -> DataFrame:
 
 def mark_build(builds: DataFrame, build_id: int, rollback: bool, at: dt.datetime) -> DataFrame:
     """The ledger with one build marked deployed, or rolled back, at `at`."""
-    hit = F.col("build_id") == build_id
+    return _marked(builds, F.col("build_id") == build_id, rollback, at)
+
+
+def mark_builds(builds: DataFrame, ids: DataFrame, rollback: bool, at: dt.datetime) -> DataFrame:
+    """As mark_build, for all build_ids in `ids`."""
+    hits = ids.select(F.col("build_id").alias("_hit")).distinct()
+    joined = builds.join(hits, builds["build_id"] == hits["_hit"], "left")
+    return _marked(joined, F.col("_hit").isNotNull(), rollback, at).select(*builds.columns)
+
+
+def _marked(builds: DataFrame, hit: Column, rollback: bool, at: dt.datetime) -> DataFrame:
     ts = ntz(at)
     if rollback:
         return builds.withColumns({
