@@ -21,6 +21,7 @@ from strata.operators import entities as _entities
 from strata.operators import proposals as _proposals
 from strata.operators import report as _report
 from strata.operators import sheets as _sheets
+from strata.operators import snapshots as _snapshots
 from strata.operators import scopes as _scopes
 from strata.operators.numbering import number_within
 from strata.plans import deploy as _deploy_plan
@@ -75,7 +76,7 @@ def inheritance_source_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_scopes_per_client(spark: SparkSession, root: str) -> DataFrame:
-    """Approximate distinct live scopes per client."""
+    """Live scopes per client, for capacity planning."""
     return _report.scopes_per_client(_t(spark, root))
 
 
@@ -257,6 +258,19 @@ def pending_builds(spark: SparkSession, root: str) -> DataFrame:
     return _builds.pending_builds(_t(spark, root))
 
 
+def pending_build_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of undeployed release builds that change the same keys."""
+    return _builds.pending_build_conflicts(release_ledger(spark, root))
+
+
+def rebase_pending_builds(spark: SparkSession, root: str) -> DataFrame:
+    """Undeployed release builds brought up to date with the live values."""
+    return _release.rebase_pending(release_ledger(spark, root), work_dir(
+        spark, "rebase", fresh=True)).select(
+        "detail_id", "build_id", "level", "entity_id", "procedure_id", "setting_id", "value_new",
+        "value_old", "value_old_effective", "operation_id")
+
+
 def build_ledger_consistency(spark: SparkSession, root: str) -> DataFrame:
     """Headers whose flags and dates contradict each other or their detail."""
     return _builds.build_ledger_consistency(_t(spark, root))
@@ -463,6 +477,16 @@ def release_all_sheets(spark: SparkSession, root: str) -> DataFrame:
                                "setting_id", "value_new", "value_old", "operation")
 
 
+def tier_change_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Tier amounts of the sheets that no active tier can take."""
+    return _imports.tier_change_rejects(_t(spark, root))
+
+
+def program_type_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Periods of one program type for every scope, over all report snapshots."""
+    return _snapshots.program_type_periods(spark.read.parquet(f"{root}/report_snapshots.parquet"))
+
+
 def reimport_no_change_check(spark: SparkSession, root: str) -> DataFrame:
     """Import the first complete sheet, deploy it, and import it again: the second
     import's changes, which should be empty."""

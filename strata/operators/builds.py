@@ -74,6 +74,33 @@ def pending_builds(t: Tables) -> DataFrame:
                     F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"), "date_added"))
 
 
+def pending_build_conflicts(t: Tables) -> DataFrame:
+    """Pairs of undeployed builds that change the same keys: how many, and how many differently.
+
+    Keys changed by the same builds, with the same ones agreeing, are merged before pairs are made,
+    so a set of builds that share many keys is expanded once. Of a key that a build repeats, the row
+    with the largest detail_id counts.
+    """
+    key = ["level", "entity_id", "procedure_id", "setting_id"]
+    pending = headers(t.change_builds).filter(~F.col("is_deployed")).select("build_id")
+    held = (t.build_changes.join(pending, "build_id", "left_semi").groupBy(*key, "build_id")
+            .agg(F.max(F.struct("detail_id", "value_new")).alias("last"))
+            .groupBy(*key).agg(F.array_sort(F.collect_list(F.struct(
+                "build_id", F.coalesce(F.concat(F.lit("="), "last.value_new"), F.lit(""))
+                .alias("value")))).alias("builds"))
+            .filter(F.size("builds") > 1))
+    # Values only matter by which builds agree: each is replaced by the first place that has it.
+    alike = F.transform("builds", lambda b: F.struct(
+        b["build_id"].alias("build"), F.array_position("builds.value", b["value"]).alias("like")))
+    merged = held.groupBy(alike.alias("builds")).agg(F.count(F.lit(1)).alias("n"))
+    pairs = (merged.select("n", "builds", F.posexplode("builds").alias("at", "a"))
+             .select("n", "a", F.explode(F.slice("builds", F.col("at") + 2, F.size("builds")))
+                     .alias("b")))
+    differ = F.when(F.col("a.like") != F.col("b.like"), F.col("n")).otherwise(0)
+    return pairs.groupBy(F.col("a.build").alias("build_a"), F.col("b.build").alias("build_b")).agg(
+        F.sum("n").alias("n_keys"), F.sum(differ).cast("bigint").alias("n_differ"))
+
+
 def build_ledger_consistency(t: Tables) -> DataFrame:
     h = headers(t.change_builds)
     n = t.build_changes.groupBy("build_id").agg(F.count(F.lit(1)).alias("n_rows"))

@@ -33,19 +33,24 @@ def read_sheet_file(spark: SparkSession, path: str, sheet_id: int, fmt: str = "c
                     ticket: str | None = None) -> tuple[DataFrame, DataFrame]:
     """(sheet_rows, sheet_uploads) frames for one uploaded file.
 
-    Missing template columns are null in the rows and show up as 'missing'
-    in the header check; extra columns are dropped from the rows but kept in
+    Of headers that repeat, the first column counts. Missing template columns are
+    null in the rows and show up as 'missing' in the header check; extra columns are dropped from the rows but kept in
     the upload's column_names.
     """
     if fmt == "csv":
-        raw = (spark.read.option("header", True).option("inferSchema", False)
-               .option("multiLine", True).option("escape", '"').csv(path))
+        csv = spark.read.options(multiLine=True, escape='"')
+        first = csv.csv(path).head()
+        header = [name or "" for name in first] if first else []
+        # Columns go by place, so names may repeat or be blank.
+        names = [f"_{i}" for i in range(len(header))]
+        schema = ", ".join(f"{n} string" for n in names) or "_0 string"
+        raw = csv.option("header", True).schema(schema).csv(path)
     else:
         raw = spark.read.format(fmt).load(path)
-    header = list(raw.columns)
+        header = names = list(raw.columns)
     by_key = {}
-    for c in header:
-        by_key.setdefault(c.rstrip(" ").lower(), c)
+    for name, title in zip(names, header):
+        by_key.setdefault(title.rstrip(" ").lower(), name)
     cells = []
     for template, column in TEMPLATE_COLUMNS.items():
         found = by_key.get(template.lower())

@@ -10,10 +10,13 @@ import duckdb
 
 from strata.sources import SCHEMAS, table_path
 
+# Tables that only some queries read.
+OTHER_TABLES = ["release_builds", "release_changes", "report_snapshots"]
+
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in SCHEMAS:
+    for name in [*SCHEMAS, *OTHER_TABLES]:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table_path(root, name)}')")
     return con
 

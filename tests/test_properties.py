@@ -38,14 +38,12 @@ def test_invert_twice_is_identity(small):
     assert a == b
 
 
-def test_scopes_per_client_within_five_percent(small):
-    approx = {r.client_id: r.n_scopes for r in report.scopes_per_client(small).collect()}
+def test_scopes_per_client_counts_distinct_scopes(small):
+    counted = {r.client_id: r.n_scopes for r in report.scopes_per_client(small).collect()}
     exact = {r.client_id: r.n for r in report.scope_frame(small)
              .select("client_id", "level", "entity_id", "procedure_id").distinct()
              .groupBy("client_id").agg(F.count(F.lit(1)).alias("n")).collect()}
-    assert approx.keys() == exact.keys()
-    close = sum(abs(approx[c] - exact[c]) <= 0.05 * exact[c] for c in exact)
-    assert close >= 0.95 * len(exact)
+    assert counted == exact
 
 
 def test_report_plan_has_no_python_or_cartesian(small):

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from oracle import diff, spark_rows
 from strata.jobs import release_ledger
-from strata.operators.builds import headers, next_build_id
+from strata.operators.builds import headers, next_build_id, pending_build_conflicts
 from strata.plans.deploy import run_deploy, run_queue
 from strata.plans.imports import import_sheet
 from strata.plans.ledger import with_builds
-from strata.plans.release import complete_sheets, release_sheets, roll_back_since
+from strata.plans.release import (complete_sheets, rebase_pending, release_sheets,
+                                  roll_back_since)
+from strata.plans.storage import committed
 from strata.sources import Tables
 
 AT = dt.datetime(2027, 1, 1)
@@ -105,3 +107,32 @@ def test_queue_equals_one_by_one(spark, sf001, tmp_path):
     assert sorted(map(tuple, outcomes.collect()), key=lambda r: r[1]) == expected
     assert len({o for _, _, o, _ in expected}) > 1
     assert_same(after, one)
+
+
+def test_rebased_builds_deploy_in_order(spark, sf001, tmp_path):
+    t = release_ledger(spark, sf001)
+    rebased = rebase_pending(t, f"{tmp_path}/rebase")
+    ledger = t.repoint(build_changes=committed(spark, f"{tmp_path}/rebase/build_changes"))
+    pending = headers(t.change_builds).filter("not is_deployed").orderBy("date_added", "build_id")
+    queue = [(r.build_id, i) for i, r in enumerate(pending.collect(), 1)]
+    outcomes, after = run_queue(ledger, spark.createDataFrame(queue, "build_id long, position int"),
+                                "tester", AT, f"{tmp_path}/queue")
+    assert {r.outcome for r in outcomes.collect()} == {"deployed"}
+    assert rebased.count() > 0 and after.change_builds.filter("not is_deployed").isEmpty()
+
+
+def test_conflicts_of_a_key_that_many_builds_share(spark, sf001):
+    """60 made-up builds all change one key, in three ways, and each changes a key of its own."""
+    t = release_ledger(spark, sf001)
+    head, row = t.change_builds.limit(1), t.build_changes.limit(1)
+    ids = spark.range(60).withColumnRenamed("id", "n")
+    heads = head.crossJoin(ids).withColumn("build_id", F.col("n")).withColumn(
+        "is_deployed", F.col("n") == 59)
+    rows = row.crossJoin(ids).withColumn("build_id", F.col("n")).withColumn("detail_id", F.col("n"))
+    shared = rows.withColumn("value_new", F.when(F.col("n") % 3 > 0, (F.col("n") % 3).cast("string")))
+    own = rows.withColumn("entity_id", -1 - F.col("n"))
+    got = pending_build_conflicts(t.replace(
+        change_builds=heads.select(t.change_builds.columns),
+        build_changes=shared.unionByName(own).select(t.build_changes.columns))).collect()
+    assert {tuple(r) for r in got} == {(a, b, 1, int(a % 3 != b % 3))
+                                       for a in range(59) for b in range(a + 1, 59)}

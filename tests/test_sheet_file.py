@@ -36,6 +36,17 @@ def test_read_and_validate(spark, tmp_path):
                       (3, "Ticket")}
 
 
+def test_repeated_and_blank_headers(spark, tmp_path):
+    path = tmp_path / "odd.csv"
+    path.write_text("Note,Ticket,,Note,Modify Type,\nfirst,T-2,x,second,update,y\n")
+    rows, upload = read_sheet_file(spark, str(path), sheet_id=8)
+    row = rows.first()
+    assert (row.note, row.ticket, row.modify_type, row.line_no) == ("first", "T-2", "update", 1)
+    assert upload.first().column_names == ["Note", "Ticket", "", "Note", "Modify Type", ""]
+    found = {r.column_name: r.status for r in check_sheet_columns(upload).collect()}
+    assert found["Note"] == "match" and found[""] == "extra" and found["Client Name"] == "missing"
+
+
 def test_views_for_sql(spark, tmp_path):
     from strata.operators.report import register_report_view
     state = Tables.at(spark, example_state.write(spark, str(tmp_path / "tables")))
