@@ -8,7 +8,6 @@ strongest languages, the one with the best penalised likelihood (BIC) is taken.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,7 +16,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, MapType, StringType, StructType
 
-LETTER = re.compile(r"[^\W\d_]")
 SYMBOLS = 64
 GRAMS = SYMBOLS**3
 #: A symbol for each byte: 0 for what separates words, 1 to 26 for letters, and for the bytes of
@@ -139,7 +137,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
             for which, symbols, begins in _symbols(texts):
                 share = _proportions(symbols, begins, weights)
                 for at, p in zip(which, share):
-                    if p.any() and LETTER.search(texts[at]):
+                    if p.any() and any(map(str.isalpha, texts[at])):
                         top = int(p.argmax())
                         rows.append((languages[top], min(1.0, float(p[top])), {
                             languages[k]: float(p[k]) for k in np.flatnonzero(p > 0.001)}))

@@ -21,7 +21,7 @@ def test_mixtures_and_odd_texts(spark):
     model = learn_languages(spark.createDataFrame(known, "doc_id long, lang string, text string"))
     assert model.languages == ["de", "en", "es", "fr"]
     texts = [" ".join([PHRASES["en"]] * 3 + [PHRASES["de"]]), PHRASES["fr"].upper(), None, "",
-             "12 345 !!", (PHRASES["es"] + "\n") * 20_000, "漢字", "x", "…“”",
+             "12 345 !!", (PHRASES["es"] + "\n") * 20_000, "漢字", "x", "½ ² ¾",
              " ".join(PHRASES.values())]
     frame = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)] + [(None, "", None)],
                                   "doc_id long, text string, score string")
