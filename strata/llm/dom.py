@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 
 #: Comments, elements without text of the page (an svg may close itself), and all other tags.
@@ -31,6 +32,7 @@ class Page:
         self.tags, self.parents, self.words = ["#root"], [-1], [()]
         self.texts: list[tuple[int, str, bool]] = []
         stack, at, new_block = [0], 0, True
+        opened: Counter[str] = Counter()
         for m in MARKUP.finditer(html):
             new_block = self._text(stack[-1], html[at:m.start()], new_block)
             at = m.end()
@@ -40,15 +42,18 @@ class Page:
             if name not in INLINE:
                 new_block = True
             if m[2]:
-                if name in (self.tags[n] for n in stack[1:]):
-                    while self.tags[stack.pop()] != name:
-                        pass
+                while opened[name]:
+                    last = self.tags[stack.pop()]
+                    opened[last] -= 1
+                    if last == name:
+                        break
                 continue
             if name in VOID:
                 continue
             closes = CLOSES.get(name, () if name in INLINE else ("p",))
             for k in range(len(stack) - 1, 0, -1):
                 if self.tags[stack[k]] in closes:
+                    opened.subtract(self.tags[n] for n in stack[k:])
                     del stack[k:]
                     break
                 if self.tags[stack[k]] in SCOPE:
@@ -59,6 +64,7 @@ class Page:
                 x for a in ATTRIBUTE.findall(m[4]) for x in a).lower())))
             if not m[4].endswith("/"):
                 stack.append(len(self.tags) - 1)
+                opened[name] += 1
         self._text(stack[-1], html[at:], new_block)
 
     def _text(self, node: int, text: str, new_block: bool) -> bool:

@@ -7,15 +7,19 @@ and leave it once, and of all such labellings the likeliest is taken. So nothing
 comes back, and an article isn't cut up by single doubtful nodes.
 
 Pages carry no labels, so the trees learn from layouts built for the purpose: the text of a bounded
-sample of pages is set anew into articles, menus, notices, forms, comments and so on.
+sample of pages is set anew into articles, menus, notices, forms, comments and so on. Pages in which
+no tag or class word tells where the article is have trees of their own, learnt from such layouts;
+they also read pages in which the others find nothing.
 """
 
 from __future__ import annotations
 
+import math
 import random
 import re
 from collections.abc import Iterator
 from html import escape
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -45,7 +49,8 @@ WORD_GROUPS = [
     subscribe signup paywall""".split(),
     "comment comments reply replies respond disqus discussion thread commentlist".split(),
     "form search login register contact share social sharing buttons".split()]
-WIDTH = 2 * (len(TAG_GROUPS) + len(WORD_GROUPS)) + 9
+#: The groups that tell of something other than the main text.
+ASIDE = [*range(1, 6), *range(len(TAG_GROUPS) + 1, len(TAG_GROUPS) + len(WORD_GROUPS))]
 
 
 def features(page: Page) -> np.ndarray:
@@ -64,6 +69,7 @@ def features(page: Page) -> np.ndarray:
         if first[node] < 0:
             first[node] = so_far
         so_far += size
+    direct = np.log1p(length)
     for i in range(n):
         tag, words = page.tags[i], page.words[i]
         for k, group in enumerate(TAG_GROUPS):
@@ -92,7 +98,7 @@ def features(page: Page) -> np.ndarray:
     begins = np.where(np.isfinite(first), first, so_far) / max(1, so_far)
     siblings = np.append(0, children[page.parents[1:]]) if n > 1 else np.zeros(n)
     return np.column_stack([
-        own, above, np.log1p(length), length / max(1, so_far), links / np.maximum(1, length),
+        own, above, np.maximum(own, above)[:, ASIDE].any(1), direct, np.log1p(length), length / max(1, so_far), links / np.maximum(1, length),
         np.log1p(length / nodes), marks / np.maximum(1, length) * 100, depth, begins,
         nth / np.maximum(1, siblings), np.log1p(siblings)])
 
@@ -151,8 +157,35 @@ class Trees:
         return 1 / (1 + np.exp(-2 * margin))
 
 
+class Reader(NamedTuple):
+    """Trees for pages whose elements tell where the article is, and for plain pages."""
+
+    telling: Trees
+    plain: Trees
+
+    def texts(self, pages: list[Page]) -> list[str]:
+        """The main text of each page."""
+        rows = [features(p) for p in pages]
+        told = [x[:, [0, len(TAG_GROUPS)]].any() for x in rows]
+        texts = [""] * len(pages)
+        for trees in self:
+            some = [i for i, text in enumerate(texts)
+                    if not text and pages[i].texts and (told[i] or trees is self.plain)]
+            if some:
+                likely = trees.probabilities(np.concatenate([rows[i] for i in some]))
+                edge = np.cumsum([len(rows[i]) for i in some])[:-1]
+                for i, x in zip(some, np.split(likely, edge)):
+                    texts[i] = pages[i].read(decode(pages[i].parents, x))
+        return texts
+
+
 ARTICLES = ["<article>", "<main>", '<div class="content">', '<div id="post-body">', "<article>",
             '<section class="entry story">', '<div class="article-text">', '<div role="main">']
+#: Where the article of a plain page stands; their class words say nothing.
+PLAIN_ARTICLES = ["<body>", "<body>", "<div>", "<div>", '<div class="row">', '<div id="k">',
+                  '<section class="left">', "<center>"]
+#: A menu that only its links give away.
+PLAIN_MENU = '<div class="col">'
 AROUND = {
     "links": ["<nav>", '<div class="menu">', '<ul class="navigation">', '<div id="breadcrumbs">',
               "<header>", '<div class="related-links">'],
@@ -166,14 +199,19 @@ AROUND = {
              '<div class="promo">', '<div class="comment-thread">']}
 
 
-def build_layout(texts: list[str], rng: random.Random) -> str:
-    """A page that sets texts into an article, marked by data-main, and what stands around it."""
+def build_layout(texts: list[str], rng: random.Random, plain: bool = False) -> str:
+    """A page that sets texts into an article, marked by data-main, and what stands around it.
+
+    In a plain page, nothing but its text tells the article.
+    """
     some = lambda: escape(rng.choice(texts))
     end = lambda tag: f"</{re.match('<([a-z]+)', tag)[1]}>"
 
     def around() -> str:
         kind = rng.choices(["links", "short", "long"], [2, 3, 2])[0]
         tag = rng.choice(AROUND[kind])
+        if plain and kind == "links" and rng.random() < 0.4:
+            tag = PLAIN_MENU
         if kind == "links":
             body = "".join(f'<li><a href="/x">{some()[:rng.randint(2, 30)]}</a></li>'
                            for _ in range(rng.randint(2, 9)))
@@ -187,19 +225,30 @@ def build_layout(texts: list[str], rng: random.Random) -> str:
         return tag + body + end(tag)
 
     paragraphs = []
+    bare = plain and rng.random() < 0.3
     for k in range(rng.choice([1, 1, 2, 4, 9])):
         if k and rng.random() < 0.35:
             paragraphs.append(around())
         text = some()[:rng.choice([3, 40, 10**6, 10**6])]
+        if bare:
+            paragraphs.append(f"{text}<br><br>")
+            continue
+        if plain and rng.random() < 0.4:
+            paragraphs.append(rng.choice([f"<div>{text}</div>", f"<div><p>{text}</p></div>"]))
+            continue
         paragraphs.append(rng.choice([f"<p>{text}</p>", f"<p>{text}</p>", f"<p><b>{text}<br>",
+                                      f"<p><a href='/z'>{text}</a></p>",
                                       f"<ul><li>{text}</li><li>{some()[:60]}</li></ul>",
                                       f"<h2>{text[:50]}</h2>", f"<blockquote>{text}</blockquote>",
                                       f"<div>{text} <a href='/z'>{some()[:9]}</a> {text}</div>"]))
-    tag = rng.choice(ARTICLES)
+    tag = rng.choice(PLAIN_ARTICLES if plain else ARTICLES)
     title = f"<h1>{some()[:60]}</h1>" if rng.random() < 0.8 else ""
+    if tag == "<body>":
+        before, after = ("".join(around() for _ in range(rng.randint(0, 3))) for _ in range(2))
+        return f"<html><body data-main>{before}{title}{''.join(paragraphs)}{after}</body></html>"
     article = tag.replace(">", " data-main>") + title + "".join(paragraphs) + end(tag)
     if rng.random() < 0.3:
-        name = rng.choice(["wrapper", "page", "container"])
+        name = rng.choice(["wrapper", "outer" if plain else "page", "container"])
         article = f'<div class="{name}">{article}{around()}</div>'
     before, after = ("".join(around() for _ in range(rng.randint(0, 4))) for _ in range(2))
     return f"<html><head><title>x</title></head><body>{before}{article}{after}</body></html>"
@@ -207,7 +256,7 @@ def build_layout(texts: list[str], rng: random.Random) -> str:
 
 def label_layout(html: str) -> tuple[Page, np.ndarray]:
     """The page and whether each node is main text: below data-main, but not in what is around."""
-    names = {tag for tags in AROUND.values() for tag in tags}
+    names = {tag for tags in AROUND.values() for tag in tags} | {PLAIN_MENU}
     marked = re.sub(r"<[a-z]+[^<>]* data-main>", lambda m: m[0].replace(
         " data-main>", ' class="xxmain">' if "class=" not in m[0] else ">").replace(
         'class="', 'class="xxmain ', 1), html)
@@ -222,47 +271,49 @@ def label_layout(html: str) -> tuple[Page, np.ndarray]:
     return page, state == 1
 
 
-def learn_main_text(pages: DataFrame, sample: int = 400, layouts: int = 3,
-                    trees: int = 20) -> Trees:
-    """Fits the trees on layouts built from the texts of at most `sample` pages."""
+def learn_main_text(pages: DataFrame, sample: int = 400, layouts: int = 1200,
+                    trees: int = 20) -> Reader:
+    """Fits both kinds of trees, each on about `layouts` layouts built from the texts of at most
+    `sample` pages."""
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for key, html in zip(frame["key"], frame["html"]):
                 rng = random.Random(int(key))
                 texts = [t.strip() for _, t, _ in Page(html).texts if t.strip()] or ["text"]
-                for _ in range(layouts):
-                    page, main = label_layout(build_layout(texts, rng))
-                    yield pd.DataFrame({"x": list(features(page)), "label": main.astype(float)})
+                for plain in [False, True] * each:
+                    page, main = label_layout(build_layout(texts, rng, plain))
+                    yield pd.DataFrame({"x": list(features(page)), "label": main.astype(float),
+                                        "plain": plain})
 
     some = pages.where("html is not null").select(F.xxhash64("html").alias("key"), "html").orderBy(
         "key").limit(sample)
     seed = pages.sparkSession.range(sample // 20 + 1).select(
         "id", F.lit("<p>Some words stand here, and a few more follow.</p>"))
-    rows = cut(some.union(seed).repartition(8, "key").mapInPandas(
-        run, "x array<double>, label double").select(array_to_vector("x").alias("features"),
-                                                     "label"))
-    return Trees(GBTClassifier(maxIter=trees, maxDepth=5, stepSize=0.3, seed=5).fit(rows))
+    some = cut(some.union(seed))
+    each = math.ceil(layouts / some.count())
+    rows = cut(some.repartition(8, "key").mapInPandas(
+        run, "x array<double>, label double, plain boolean").select(
+        array_to_vector("x").alias("features"), "label", "plain"))
+    model = GBTClassifier(maxIter=trees, maxDepth=5, stepSize=0.3, seed=5)
+    return Reader(Trees(model.fit(rows.where("not plain"))), Trees(model.fit(rows.where("plain"))))
 
 
-def extract_main_text(pages: DataFrame, trees: Trees) -> DataFrame:
+def extract_main_text(pages: DataFrame, reader: Reader) -> DataFrame:
     """pages with text, the main text of the whole html, and n_chars, its length.
 
     Character references are decoded, white space becomes one blank, blocks are joined by one. Null
     and empty pages, and pages without main text, give an empty text. Other columns pass through;
     columns named text and n_chars are replaced.
     """
-    shared = pages.sparkSession.sparkContext.broadcast(trees)
+    shared = pages.sparkSession.sparkContext.broadcast(reader)
     kept = pages.drop("text", "n_chars")
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             texts: list[str] = []
             for at in range(0, len(frame), 200):
-                read = [Page(h if isinstance(h, str) else "") for h in frame["html"][at:at + 200]]
-                likely = shared.value.probabilities(np.concatenate([features(p) for p in read]))
-                edge = np.cumsum([len(p.tags) for p in read])[:-1]
-                texts += [p.read(decode(p.parents, x))
-                          for p, x in zip(read, np.split(likely, edge))]
+                texts += shared.value.texts([Page(h if isinstance(h, str) else "")
+                                             for h in frame["html"][at:at + 200]])
             yield frame.assign(text=texts, n_chars=[len(t) for t in texts])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)

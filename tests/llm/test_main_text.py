@@ -39,6 +39,28 @@ def test_article_alone_is_kept(spark, trees):
     assert extract_main_text(frame.limit(0), trees).count() == 0
 
 
+#: Made-up paragraphs, and plain pages that hold them.
+WORDS = ["The old bridge was closed on Monday, because the river rose by two metres in one night.",
+         "Engineers will look at the pillars this week, and trains take the way over the hills.",
+         "The town hopes to open it again before winter, when the ferry stops, said the mayor."]
+MENU = '<ul><li><a href="/a">Home</a></li><li><a href="/b">World</a></li></ul>'
+PLAIN = ["<html><body><div><div>{0}</div><div>{1}</div><div>{2}</div></div></body></html>",
+         "<html><body><p>{0}</p><p>{1}</p><p>{2}</p></body></html>",
+         "<body>{0}<br><br>{1}<br><br>{2}</body>",
+         "<body><nav>" + MENU + "</nav><div><p>{0}</p><p>{1}</p><p>{2}</p></div>"
+         "<footer>Daily Paper</footer></body>",
+         '<body><div class="x7">' + MENU + '</div><div class="z9"><p>{0}</p><p>{1}</p><p>{2}</p>'
+         "</div></body>",
+         '<article><p>{0}</p><p><a href="/c">{1}</a></p><p>{2}</p></article>']
+
+
+def test_plain_pages_and_linked_paragraphs(spark, trees):
+    rows = [(i, html.format(*WORDS)) for i, html in enumerate(PLAIN)]
+    got = extract_main_text(spark.createDataFrame(rows, "page_id long, html string"), trees)
+    assert {r.page_id: r.text for r in got.collect()} == dict.fromkeys(
+        range(len(PLAIN)), " ".join(WORDS))
+
+
 def test_given_pages(spark, trees, sf01):
     """The given pages hold their main text in one article element."""
     pages = spark.read.parquet(f"{sf01}/pages.parquet")
@@ -64,3 +86,8 @@ def test_only_skipped_elements_are_skipped():
     page = Page("<title>t</title><p>a<svg width='9' label='>'/>b<svg/>c<svg ><text>d</text></svg>e"
                 "<svg-icon name='x'></svg-icon><title-bar>f</title-bar><script src='g'>h</script>i")
     assert page.read([True] * 9) == "abce f i"
+
+
+def test_stray_closing_tags():
+    page = Page("<div><i>a</b></i>b</div></div><p>c</i>d")
+    assert [page.tags[n] for n, _, _ in page.texts] == ["i", "div", "p", "p"]
