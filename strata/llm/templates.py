@@ -1,7 +1,9 @@
 """Finds benchmark items in documents, also with other numbers, names and units put in.
 
 Texts become templates: a number, a name (a capital inside a sentence) or a unit after a number is
-replaced by a placeholder of its type, every other word by itself in lower case. Windows of
+replaced by a placeholder of its type, every other word by itself in lower case. Names in a row are
+one name, told by its last word, and so are numbers; number words are numbers, and a unit written to
+its number stands alone ("New York", "seven" and "7km" read as "Paris", "7" and "7 km" do). Windows of
 template words are joined by hash. Along one alignment of an item, each of its values may stay or
 turn into one other value (a question with every 5 turned into 7 is consistent), the one met most
 often; windows with any other value don't count. The item's share of windows found decides.
@@ -29,32 +31,51 @@ UNITS = frozenset("""% percent mm cm m km inch inches foot feet yard yards mile
 grams ounce ounces pound pounds ton tons ml l litre litres liter liters gallon gallons s sec second
 seconds min minute minutes h hour hours day days week weeks month months year years cent cents
 dollar dollars euro euros degree degrees km/h mph""".split())
+GLUED = re.compile(r"([-+$€£#]*\d[\d.,:/]*)(\D+)$")
+SMALL_NUMBERS = """zero one two three four five six seven eight nine ten eleven twelve thirteen
+fourteen fifteen sixteen seventeen eighteen nineteen""".split()
+TENS = "twenty thirty forty fifty sixty seventy eighty ninety".split()
+NUMBER_WORDS = (
+    {word: str(n) for n, word in enumerate(SMALL_NUMBERS)}
+    | {word: str(10 * n) for n, word in enumerate(TENS, 2)}
+    | {f"{ten}-{word}": str(10 * n + k) for n, ten in enumerate(TENS, 2)
+       for k, word in enumerate(SMALL_NUMBERS[1:10], 1)}
+    | {"hundred": "100", "thousand": "1000", "million": "1000000"})
 PUNCTUATION = "\x00.,;:!?\"'()[]{}<>«»“”‘’…-–—*"
 #: Bits of the filter that tells which windows can be an item's; its size never depends on data.
 FILTER_BITS = 1 << 26
 
 
+def _value(word: str) -> int:
+    return int.from_bytes(
+        hashlib.blake2b(word.encode("utf-8", "surrogatepass"), digest_size=8).digest())
+
+
 class Vocabulary(dict):
     """Numbers words as they come, and keeps what matters of each."""
 
-    FACTS = np.dtype([("value", "u8"), ("kind", "i1"), ("ends", "?"), ("empty", "?")])
+    FACTS = np.dtype([("value", "u8"), ("unit", "u8"), ("kind", "i1"), ("ends", "?"),
+                      ("pauses", "?"), ("empty", "?")])
 
     def __init__(self):
-        self.new: list[tuple[int, int, bool, bool]] = []
+        self.new: list[tuple[int, int, int, bool, bool, bool]] = []
         self.known = np.zeros(0, self.FACTS)
 
     def __missing__(self, word: str) -> int:
         bare = word.strip(PUNCTUATION) or word.strip("\x00")
         lowered = bare.lower()
-        kind = (NAME if bare[:1].isupper() else UNIT if lowered in UNITS
-                else NUMBER if NUMERIC.match(bare) else WORD)
-        value = hashlib.blake2b(lowered.encode("utf-8", "surrogatepass"), digest_size=8).digest()
-        self.new.append((int.from_bytes(value), kind, word[-1] in "\x00.!?:", not bare))
+        lowered, unit = NUMBER_WORDS.get(lowered, lowered), 0
+        if (glued := GLUED.match(lowered)) and glued[2] in UNITS:
+            lowered, unit = glued[1], _value(glued[2])
+        kind = (NUMBER if NUMERIC.match(lowered) else NAME if bare[:1].isupper()
+                else UNIT if lowered in UNITS else WORD)
+        self.new.append((_value(lowered), unit, kind, word[-1] in "\x00.!?:",
+                         word[-1] in PUNCTUATION, not bare))
         self[word] = n = len(self)
         return n
 
     def read(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Facts of the words of all texts, and where each text begins.
+        """Template words of all texts (kind above WORD: a placeholder), and where each text begins.
 
         The last word of a line ends a sentence.
         """
@@ -62,19 +83,49 @@ class Vocabulary(dict):
         self.known = np.append(self.known, np.array(self.new, self.FACTS))
         self.new = []
         ids = np.fromiter(chain.from_iterable(words), np.int64)
-        return self.known[ids], np.append(0, np.cumsum([len(w) for w in words]))
+        edge = np.append(0, np.cumsum([len(w) for w in words]))
+        return _templates(*_split_units(self.known[ids], edge))
+
+
+def _split_units(facts: np.ndarray, edge: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The words with each unit written to its number as a word of its own."""
+    times = 1 + (facts["unit"] != 0)
+    word = np.repeat(np.arange(len(facts)), times)
+    unit = np.diff(word, prepend=-1) == 0
+    out = facts[word]
+    out["value"][unit], out["kind"][unit] = out["unit"][unit], UNIT
+    return out, np.append(0, np.cumsum(times))[edge]
+
+
+def _begins(count: int, edge: np.ndarray) -> np.ndarray:
+    """Which of the words are the first of a text."""
+    begins = np.zeros(count, bool)
+    begins[edge[:-1][np.diff(edge) > 0]] = True
+    return begins
+
+
+def _templates(facts: np.ndarray, edge: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Tells placeholders from plain words, and makes names or numbers in a row one."""
+    begins, before, kind = _begins(len(facts), edge), np.roll(facts, 1), facts["kind"]
+    slot = ((kind == NUMBER) | (kind == NAME) & ~begins & ~before["ends"]
+            | (kind == UNIT) & ~begins & (before["kind"] == NUMBER))
+    kind = np.where(slot, kind, WORD)
+    goes_on = (~begins & ~before["pauses"] & (kind == np.roll(kind, 1))
+               & ((kind == NAME) | (kind == NUMBER)))
+    first, last = np.flatnonzero(~goes_on), np.flatnonzero(np.append(~goes_on, True)[1:])
+    out = facts[last]
+    out["kind"] = kind[first]
+    number = out["kind"] == NUMBER
+    total = np.append(np.uint64(0), np.cumsum(facts["value"]))
+    out["value"][number] = (total[last + 1] - total[first])[number]
+    return out, np.searchsorted(first, edge)
 
 
 def _windows(facts: np.ndarray, edge: np.ndarray, words: int) -> tuple[np.ndarray, ...]:
     """Hashes of all windows of template words, each word's slot value (0: none), and which
     windows lie in one text and have at least two plain words."""
-    begins = np.zeros(len(facts), bool)
-    begins[edge[:-1][np.diff(edge) > 0]] = True
-    after_end = begins | np.append(True, facts["ends"][:-1])
-    after_number = ~begins & np.append(False, facts["kind"][:-1] == NUMBER)
-    kind = facts["kind"]
-    slot = (kind == NUMBER) | (kind == NAME) & ~after_end | (kind == UNIT) & after_number
-    code = mix(np.where(slot, kind.astype(np.uint64), facts["value"]))
+    begins, slot = _begins(len(facts), edge), facts["kind"] != WORD
+    code = mix(np.where(slot, facts["kind"].astype(np.uint64), facts["value"]))
     plain = (~slot & ~facts["empty"]).astype(np.int8)
     n = max(0, len(facts) - words + 1)
     hashes, literal, crossing = np.zeros(n, np.uint64), np.zeros(n, np.int8), np.zeros(n, bool)

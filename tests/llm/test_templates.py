@@ -37,6 +37,24 @@ def test_contradicting_values_cost_only_their_windows(spark):
     assert got == {(1, 1): True, (2, 1): True, (4, 2): False, (4, 3): True}
 
 
+def test_values_written_differently(spark):
+    """Made-up questions whose values come back as two words, as a word, or with the unit attached."""
+    items = spark.createDataFrame(
+        [(1, "A runner in Paris starts at noon and covers 5 km before the rain sets in"),
+         (2, "The shop sells 5 pens a day, so how many pens does it sell in a week")],
+        "item_id long, text string")
+    documents = spark.createDataFrame(
+        [(1, "A runner in New York starts at noon and covers 7 km before the rain sets in"),
+         (2, "A runner in Paris starts at noon and covers 7km before the rain sets in"),
+         (3, "A runner in Rio de Janeiro starts at noon and covers 7km. The rain sets in"),
+         (4, "The shop sells seven pens a day, so how many pens does it sell in a week"),
+         (5, "The shop sells two hundred pens a day, so how many pens does it sell in a week"),
+         (6, "so the shop sells five pens a day, so how many pens does it sell in a week")],
+        "doc_id long, text string")
+    got = {(r.doc_id, r.item_id): r.changed for r in find_items(documents, items).collect()}
+    assert got == {(1, 1): True, (2, 1): True, (4, 2): True, (5, 2): True, (6, 2): False}
+
+
 def test_items_placed_in_given_documents(spark, sf01):
     items = spark.read.parquet(f"{sf01}/benchmark.parquet").collect()
     documents = spark.read.parquet(f"{sf01}/documents.parquet").select("doc_id", "text").collect()
