@@ -6,7 +6,8 @@ k = (1 - t) / (1 + t) * (|A| + |B|) shingles. Walk the partitions in order: befo
 partition in which both hold the same shingles, and some, every partition that either of them uses
 holds a difference, so there are at most k. Each set therefore signs its first k + 1 used
 partitions, and any two similar sets share a signature. Sets of at most SMALL shingles take every
-shingle as a partition of its own.
+shingle as a partition of its own. Any fixed order will do, so partitions of common shingles come
+last: a passage that many documents share is then rarely signed, and they don't all meet.
 
 Candidates are pruned by bitmaps (shingles are dealt into bins by hash; bins whose parity differs
 never outnumber the shingles that differ) and then checked on the exact sets. Equal sets are one
@@ -31,6 +32,10 @@ from strata.session import cut
 SMALL = 32
 #: Signatures that one task of the signature exchange is to hold, at 16 bytes each.
 ENTRIES_A_BUCKET = 4_000_000
+#: Shingles are counted in this many bins, whatever the size of the table.
+COUNT_BITS = 22
+#: A bin is common if more than one in so many documents has a shingle in it.
+COMMON = 2000
 
 
 def _parities(shingles: np.ndarray) -> bytes:
@@ -60,23 +65,33 @@ def _set_key(shingles: np.ndarray, doc_id: int | None) -> int:
     return int(mix(np.array([whole], np.uint64)).view(np.int64)[0])
 
 
-def signatures(shingles: np.ndarray, similarity: float) -> np.ndarray:
-    """Signatures of one set (sorted hashes); sets at least so similar share one."""
+def _bins(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - COUNT_BITS)).astype(np.int64)
+
+
+def signatures(shingles: np.ndarray, similarity: float,
+               common: np.ndarray | None = None) -> np.ndarray:
+    """Signatures of one set (sorted hashes); sets at least so similar share one.
+
+    common tells for each bin whether its shingles come last; it must be the same for all sets.
+    """
     size, c = len(shingles), (1 - similarity) / (1 + similarity)
     k = int(c * size * (1 + 1 / similarity) + 1e-9)
     if not k:
         return shingles[:0]  # only equal sets are so similar
+    late = np.zeros(size, bool) if common is None else common[_bins(shingles)]
     out, band = [], int(size).bit_length()
     for b in (band, band + 1) if size / similarity + 1e-9 >= 1 << band else (band,):
         if 1 << b <= 2 * SMALL:
-            out.append(np.sort(mix(shingles + np.uint64(b)))[:k + 1])
+            single = mix(shingles + np.uint64(b))
+            out.append(single[np.lexsort((single, late))][:k + 1])
             continue
         top = c * (1 << b) * (1 + 1 / similarity)
         parts = np.uint64(1.1 * top + 1.5 * (1 << b) ** 0.5 + 4)
-        part = (mix(shingles ^ np.uint64(b)) >> np.uint64(16)) % parts
+        part = (mix(shingles ^ np.uint64(b)) >> np.uint64(16)) % parts + parts * late
         order = np.argsort(part, kind="stable")
         part = part[order]
-        edge = np.flatnonzero(np.diff(part, prepend=parts))[:k + 2]
+        edge = np.flatnonzero(np.diff(part, prepend=2 * parts))[:k + 2]
         total = np.append(np.uint64(0), np.cumsum(mix(shingles[order])))
         last = np.append(edge[1:], len(part)) if len(edge) <= k + 1 else edge[1:]
         edge = edge[:len(last)]
@@ -85,17 +100,35 @@ def signatures(shingles: np.ndarray, similarity: float) -> np.ndarray:
 
 
 def _describe(words: int):
+    """A row for each document, then one for each bin that is common among those of the task."""
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        times, documents = np.zeros(1 << COUNT_BITS, np.int64), 0
         for frame in frames:
+            documents += len(frame)
             for ids, texts in chunks(frame["doc_id"], frame["text"]):
                 sets = shingle_sets(texts, words)
                 yield pd.DataFrame({"doc_id": ids, "n_shingles": [len(s) for s in sets],
                                     "set_key": [_set_key(s, i) for i, s in zip(ids, sets)],
-                                    "parities": [_parities(s) for s in sets]})
+                                    "parities": [_parities(s) for s in sets],
+                                    "bin": None, "times": None})
+                np.add.at(times, _bins(np.concatenate(sets)), 1)
+        bins = np.flatnonzero(times > max(1, documents // (2 * COMMON)))
+        yield pd.DataFrame({"doc_id": None, "n_shingles": None, "set_key": None, "parities": None,
+                            "bin": bins, "times": times[bins]})
     return run
 
 
-def _sign(words: int, similarity: float, buckets: int):
+def _common_bins(counted: DataFrame) -> np.ndarray:
+    """For each bin, whether it is common among all documents; of fixed size."""
+    documents = counted.where("bin is null").count()
+    often = (counted.where("bin is not null").groupBy("bin").agg(F.sum("times").alias("times"))
+             .where(F.col("times") > max(1, documents // COMMON)).select("bin").toPandas())
+    common = np.zeros(1 << COUNT_BITS, bool)
+    common[often["bin"].to_numpy(np.int64)] = True
+    return common
+
+
+def _sign(words: int, similarity: float, buckets: int, common):
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: set[int] = set()
         for frame in frames:
@@ -105,7 +138,7 @@ def _sign(words: int, similarity: float, buckets: int):
                     node = _set_key(s, None)
                     if len(s) and node not in seen:
                         seen.add(node)
-                        signed.append(signatures(s, similarity))
+                        signed.append(signatures(s, similarity, common.value))
                         nodes.append(np.full(len(signed[-1]), node, np.int64))
                 if signed:
                     key = np.concatenate(signed)
@@ -225,15 +258,18 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80,
     """
     spark, similarity = documents.sparkSession, percent / 100
     documents = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    described = cut(documents.mapInPandas(
-        _describe(words), "doc_id bigint, n_shingles bigint, set_key bigint, parities binary"))
+    counted = cut(documents.mapInPandas(
+        _describe(words), "doc_id bigint, n_shingles bigint, set_key bigint, parities binary, "
+        "bin int, times bigint"))
+    common = spark.sparkContext.broadcast(_common_bins(counted))
+    described = counted.where("bin is null").drop("bin", "times")
     nodes = cut(described.where("n_shingles > 0").groupBy("set_key").agg(
         F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"),
         F.max("parities").alias("parities")))
     total = nodes.agg(F.sum("n_shingles")).first()[0] or 0
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
                   int(total * 0.4 / ENTRIES_A_BUCKET) + 1)
-    met = cut(documents.mapInPandas(_sign(words, similarity, buckets),
+    met = cut(documents.mapInPandas(_sign(words, similarity, buckets, common),
                                     "bucket int, key binary, node binary")
               .repartitionById(buckets, F.col("bucket")).select("key", "node")
               .mapInPandas(_meet(pairs_up_to), "large boolean, a bigint, b bigint"))

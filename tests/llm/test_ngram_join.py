@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from strata.llm.graph import components
-from strata.llm.ngram_join import signatures, similar_documents
+from strata.llm.ngram_join import COUNT_BITS, signatures, similar_documents
 
 
 def shingles(text, n=5):
@@ -69,8 +69,10 @@ def test_given_documents(spark, sf01):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == brute_force(rows)
 
 
-def test_similar_sets_share_a_signature():
+@pytest.mark.parametrize("share", [0, 0.3, 1])
+def test_similar_sets_share_a_signature(share):
     rng = np.random.default_rng(1)
+    common = rng.random(1 << COUNT_BITS) < share
     for size in [4, 5, 9, 17, 31, 33, 40, 64, 100, 129, 500, 2000] * 40:
         base = rng.integers(0, 2**63, size, dtype=np.uint64)
         drop = rng.integers(0, size // 9 + 1)
@@ -81,7 +83,19 @@ def test_similar_sets_share_a_signature():
         both = len(np.intersect1d(a, b))
         if both < 0.8 * (len(a) + len(b) - both) or len(a) == len(b) == both:
             continue
-        assert len(np.intersect1d(signatures(a, 0.8), signatures(b, 0.8)))
+        assert len(np.intersect1d(signatures(a, 0.8, common),
+                                  signatures(b, 0.8, common)))
+
+
+def test_common_shingles_are_signed_last():
+    """Dissimilar sets that share most of a common passage have no signature in common."""
+    rng = np.random.default_rng(2)
+    passage = rng.integers(0, 2**63, 36, dtype=np.uint64)
+    common = np.zeros(1 << COUNT_BITS, bool)
+    common[(passage >> np.uint64(64 - COUNT_BITS)).astype(int)] = True
+    a, b = (signatures(np.unique(np.append(passage, rng.integers(0, 2**63, 24, dtype=np.uint64))),
+                       0.8, common) for _ in range(2))
+    assert len(a) and not len(np.intersect1d(a, b))
 
 
 def test_components_of_chains_and_stars(spark):
