@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 import example_state
+from strata.plans.imports import write_quarantine
 from strata.plans.release import release_sheets
 from strata.plans.storage import committed, subfolders, write_once
 from strata.sources import Tables
@@ -30,3 +31,9 @@ def test_release_writes_no_folder_for_each_sheet(spark, tmp_path):
     release_sheets(t, "tester", AT, str(tmp_path / "out"))
     for name in ("quarantine", "tier_rejects", "build_changes"):
         assert subfolders(spark, committed(spark, str(tmp_path / "out/import" / name))) == []
+
+def test_quarantine_writes_no_folder_for_each_sheet(spark, tmp_path):
+    t = Tables.at(spark, example_state.write(spark, str(tmp_path / "tables")))
+    write_quarantine(t, str(tmp_path / "out"))
+    for name in ("accepted", "rejected"):
+        assert subfolders(spark, committed(spark, str(tmp_path / "out" / name))) == []
