@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 import example_state
-from strata.plans.imports import write_quarantine
+from strata.plans.imports import import_all, write_quarantine
 from strata.plans.release import release_sheets
 from strata.plans.storage import committed, subfolders, write_once
 from strata.sources import Tables
@@ -37,3 +37,24 @@ def test_quarantine_writes_no_folder_for_each_sheet(spark, tmp_path):
     write_quarantine(t, str(tmp_path / "out"))
     for name in ("accepted", "rejected"):
         assert subfolders(spark, committed(spark, str(tmp_path / "out" / name))) == []
+
+
+def test_folders_are_shared_out_among_tasks(spark, tmp_path):
+    rows = spark.range(300).select((F.col("id") % 60).alias("build_id"), "id")
+    path = write_once(rows, str(tmp_path / "rows"), ["build_id"], tasks=6)
+    files = spark.read.parquet(path).withColumn("task", F.regexp_extract(
+        F.input_file_name(), r"part-(\d+)", 1))
+    assert len(subfolders(spark, path)) == 60 and files.count() == 300
+    assert files.select("task").distinct().count() == 6
+
+
+def test_import_returns_its_changes_without_opening_each_build(spark, tmp_path):
+    t = Tables.at(spark, example_state.write(spark, str(tmp_path / "tables")))
+    changes = import_all(t, "tester", AT, str(tmp_path / "out"))
+    written = committed(spark, str(tmp_path / "out/build_changes"))
+    assert subfolders(spark, written) == ["build_id=1"]
+    assert not any("build_id=" in f for f in changes.inputFiles())
+    columns = ["sheet_id", "build_id", "level", "entity_id", "procedure_id", "setting_id", "value_new"]
+    saved = spark.read.parquet(written).select(*columns)
+    assert changes.count() == saved.count() == 18
+    assert changes.select(*columns).exceptAll(saved).isEmpty()
