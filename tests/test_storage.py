@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 import example_state
 from strata.plans.imports import import_all, write_quarantine
 from strata.plans.release import release_sheets
+from strata.plans.reporting import export_snapshot
 from strata.plans.storage import committed, subfolders, write_once
 from strata.sources import Tables
 
@@ -58,3 +59,13 @@ def test_import_returns_its_changes_without_opening_each_build(spark, tmp_path):
     saved = spark.read.parquet(written).select(*columns)
     assert changes.count() == saved.count() == 18
     assert changes.select(*columns).exceptAll(saved).isEmpty()
+
+
+def test_snapshot_returns_its_rows_without_opening_each_client(spark, tmp_path):
+    t = Tables.at(spark, example_state.write(spark, str(tmp_path / "tables")))
+    report = export_snapshot(t, AT.date(), str(tmp_path / "out"))
+    assert not any("client_id=" in f for f in report.inputFiles())
+    folder = str(tmp_path / "out/snapshot_date=2026-06-01")
+    assert all(n.startswith("client_id=") for n in subfolders(spark, folder))
+    saved = spark.read.parquet(folder).select(*report.columns)
+    assert report.count() == saved.count() == 11 and report.exceptAll(saved).isEmpty()
