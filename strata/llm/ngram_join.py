@@ -11,9 +11,10 @@ last: a passage that many documents share is then rarely signed, and they don't
 
 Candidates are pruned by bitmaps (shingles are dealt into bins by hash; bins whose parity differs
 never outnumber the shingles that differ) and then checked on the exact sets. Equal sets are one
-node throughout, so
-copies never meet one by one. Groups with more than `pairs_up_to` members are first linked through
-their smallest member; only members that this leaves in different components are compared further.
+node throughout, so copies never meet one by one. Groups with more than `pairs_up_to` members are
+first linked through their smallest member, so the pairs to join grow with the members of a group,
+not with their square; only members that this leaves in different components are compared further,
+within blocks that return just the pairs whose bitmaps allow the similarity.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ from strata.session import cut
 SMALL = 32
 #: Signatures that one task of the signature exchange is to hold, at 16 bytes each.
 ENTRIES_A_BUCKET = 4_000_000
+#: Members of groups that are compared in one go, on average.
+ROWS_AT_ONCE = 5_000
 #: Shingles are counted in this many bins, whatever the size of the table.
 COUNT_BITS = 22
 #: A bin is common if more than one in so many documents has a shingle in it.
@@ -150,34 +153,39 @@ def _sign(words: int, similarity: float, buckets: int, common):
 
 
 def _meet(pairs_up_to: int):
-    """Pairs (large null) and members of large groups (a: signature, b: member)."""
+    """Pairs, and members of large groups (a: a number for the set of members, b: member).
+
+    Groups with the same members are one, whatever signatures they share.
+    """
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = unpack(frames, key="u8", node="i8")
-        order = np.argsort(held["key"], kind="stable")
+        order = np.lexsort((held["node"], held["key"]))
         key, node = held["key"][order], held["node"][order]
-        edge = np.append(np.flatnonzero(np.diff(key, prepend=~key[:1])), len(key))
-        pairs = []
+        new = np.diff(key, prepend=~key[:1]) != 0
+        once = new | (np.diff(node, prepend=node[:1]) != 0)
+        key, node = key[once], node[once]
+        edge = np.append(np.flatnonzero(new[once]), len(key))
+        pairs, members = [np.zeros((0, 2), np.int64)], [np.zeros((0, 2), np.int64)]
         size = np.diff(edge)
         for g in np.unique(size[size > 1]):
             rows = edge[:-1][size == g]
-            if g <= pairs_up_to:
-                i, j = np.triu_indices(g, 1)
-                step = max(1, 2_000_000 // len(i))
-                for at in range(0, len(rows), step):
-                    a, b = (node[rows[at:at + step, None] + x].ravel() for x in (i, j))
-                    some = np.stack([np.minimum(a, b), np.maximum(a, b)], 1)[a != b]
-                    pairs.append(np.unique(some, axis=0) if len(some) else some)
-                continue
-            for r in rows:
-                members = np.unique(node[r:r + g])
-                pairs.append(np.stack([np.full(len(members) - 1, members[0]), members[1:]], 1))
-                yield pd.DataFrame({"large": True, "a": key[r:r + 1].view(np.int64)[0],
-                                    "b": members})
-        if pairs:
-            found = np.unique(np.concatenate(pairs), axis=0)
+            large = g > pairs_up_to
+            i, j = (np.zeros(g - 1, int), np.arange(1, g)) if large else np.triu_indices(g, 1)
+            step = max(1, 2_000_000 // len(i))
+            for at in range(0, len(rows), step):
+                group = node[rows[at:at + step, None] + np.arange(g)]
+                name = mix(mix(group.view(np.uint64)).sum(1, dtype=np.uint64)).view(np.int64)
+                name, first = np.unique(name, return_index=True)
+                group = group[first]
+                pairs.append(np.unique(np.stack([group[:, i].ravel(), group[:, j].ravel()], 1),
+                                       axis=0))
+                if large:
+                    members.append(np.stack([np.repeat(name, g), group.ravel()], 1))
+        for large, found in ((False, np.unique(np.concatenate(pairs), axis=0)),
+                             (True, np.concatenate(members))):
             for at in range(0, len(found), 500_000):
                 some = found[at:at + 500_000]
-                yield pd.DataFrame({"large": False, "a": some[:, 0], "b": some[:, 1]})
+                yield pd.DataFrame({"large": large, "a": some[:, 0], "b": some[:, 1]})
     return run
 
 
@@ -196,31 +204,38 @@ def _close(similarity: float):
 
 
 def _compare_blocks(similarity: float):
-    """Pairs of a block of a large group, from different components, that may be similar.
+    """Pairs within blocks of groups, from different components, that may be similar.
 
-    A pair that meets in several groups is only looked at in the one with the smallest signature.
+    A pair that meets in several groups is only returned from the one with the smallest number.
     """
     c = (1 - similarity) / (1 + similarity)
 
     def run(f: pd.DataFrame) -> pd.DataFrame:
-        same = f["part_a"].iloc[0] == f["part_b"].iloc[0]
-        left = f[f["part"] == f["part_a"]].reset_index(drop=True)
-        right = f[f["part"] == f["part_b"]].reset_index(drop=True)
-        size = min(map(len, f["parities"]))
-        table = np.stack([_fold(h, size) for h in right["parities"]])
-        group, groups = f["a"].iloc[0], [frozenset(g) for g in right["groups"]]
-        n, root, node = (right[x].to_numpy() for x in ("n_shingles", "root", "b"))
+        f = f.sort_values(["a", "part_a", "part_b"])
+        block = f[["a", "part_a", "part_b"]].to_numpy(np.int64)
+        part, n, root, node = (f[x].to_numpy() for x in ("part", "n_shingles", "root", "b"))
+        parities, groups = f["parities"].to_numpy(), [frozenset(g) for g in f["groups"]]
+        start = np.flatnonzero(np.append(True, (block[1:] != block[:-1]).any(1)))
         out = []
-        for h, m, r, a, mine in zip(left["parities"], left["n_shingles"], left["root"], left["b"],
-                                    map(frozenset, left["groups"])):
-            able = (root != r) & (np.abs(n - m) <= c * (n + m) + 1e-6)
-            if same:
-                able &= node > a
-            apart = np.bitwise_count(table ^ _fold(h, size)).sum(1)
-            able &= apart <= c * (n + m) + 1e-6
-            out += [(min(a, node[j]), max(a, node[j])) for j in np.flatnonzero(able)
-                    if min(mine & groups[j]) == group
-                    and _differences(h, right["parities"][j]) <= c * (n[j] + m) + 1e-6]
+        for lo, hi in zip(start, np.append(start[1:], len(f))):
+            group, part_a, part_b = block[lo]
+            left, right = (lo + np.flatnonzero(part[lo:hi] == p) for p in (part_a, part_b))
+            if not len(left) or not len(right):
+                continue
+            size = min(map(len, parities[lo:hi]))
+            table = np.stack([_fold(h, size) for h in parities[right]])
+            for i in left:
+                most = c * (n[right] + n[i]) + 1e-6
+                able = (root[right] != root[i]) & (np.abs(n[right] - n[i]) <= most)
+                if part_a == part_b:
+                    able &= node[right] > node[i]
+                at = np.flatnonzero(able)
+                apart = np.bitwise_count(table[at] ^ _fold(parities[i], size)).sum(1)
+                at = at[apart <= most[at]]
+                out += [(min(node[i], node[j]), max(node[i], node[j]))
+                        for j, m in zip(right[at], most[at])
+                        if min(groups[i] & groups[j]) == group
+                        and _differences(parities[i], parities[j]) <= m]
         return pd.DataFrame(out, columns=["a", "b"], dtype="int64")
     return run
 
@@ -247,7 +262,7 @@ def _similar(percent: int):
 
 
 def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80,
-                      pairs_up_to: int = 32, block: int = 1500) -> DataFrame:
+                      pairs_up_to: int = 2, block: int = 1500) -> DataFrame:
     """Per document (doc_id, text): n_shingles, set_key and component_id.
 
     set_key is equal for documents with equal shingle sets. component_id is the smallest doc_id
@@ -294,7 +309,7 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80,
 
     links = checked(met.where("not large").select("a", "b").distinct())
     linked = components(links)
-    members = met.where("large")
+    members = met.where("large").select("a", "b").distinct()
     if not members.isEmpty():
         placed = cut(members.join(linked.withColumnRenamed("node", "b"), "b", "left")
                      .withColumn("root", F.coalesce("root", "b")))
@@ -304,8 +319,11 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80,
             F.col("set_key").alias("b"), "n_shingles", "parities"), "b"))
         groups = open_.groupBy("b").agg(F.collect_set("a").alias("groups"))
         open_ = cut(open_.join(groups, "b"))
-        more = (block_pairs(open_, ["a"], "b", block).groupBy("a", "part_a", "part_b")
-                .applyInPandas(_compare_blocks(similarity), "a bigint, b bigint"))
+        blocks = block_pairs(open_, ["a"], "b", block)
+        tasks = (int(spark.conf.get("spark.sql.shuffle.partitions"))
+                 + blocks.count() // ROWS_AT_ONCE)
+        more = (blocks.withColumn("task", F.pmod(F.xxhash64("a", "part_a", "part_b"), F.lit(tasks)))
+                .groupBy("task").applyInPandas(_compare_blocks(similarity), "a bigint, b bigint"))
         links = links.unionByName(checked(more.distinct()))
         linked = components(links)
     reached = (nodes.join(linked.withColumnRenamed("node", "set_key"), "set_key", "left")

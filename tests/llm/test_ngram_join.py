@@ -3,6 +3,7 @@ import random
 import numpy as np
 import pytest
 
+from strata.llm import ngram_join
 from strata.llm.graph import components
 from strata.llm.ngram_join import COUNT_BITS, signatures, similar_documents
 
@@ -98,6 +99,24 @@ def test_common_shingles_are_signed_last():
     assert len(a) and not len(np.intersect1d(a, b))
 
 
+def test_pairs_grow_with_the_members_of_a_group(spark, monkeypatch):
+    """Made-up texts that share a passage but aren't similar enough are not joined pair by pair."""
+    passage = " ".join(f"w{i}" for i in range(80))
+    rows = [(i, passage + "".join(f" own{i}x{j}" for j in range(12))) for i in range(30)]
+    pairs, cut = [], ngram_join.cut
+
+    def counted(frame):
+        frame = cut(frame)
+        if frame.columns == ["large", "a", "b"]:
+            pairs.append(frame.where("not large").distinct().count())
+        return frame
+
+    monkeypatch.setattr(ngram_join, "cut", counted)
+    got = similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == brute_force(rows)
+    assert len(pairs) == 1 and 0 < pairs[0] < 3 * len(rows)
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(30)] + [(7, 7)]
     links += [(None, 3), (300, 200)]
