@@ -35,6 +35,8 @@ SMALL = 32
 ENTRIES_A_BUCKET = 4_000_000
 #: Members of groups that are compared in one go, on average.
 ROWS_AT_ONCE = 5_000
+#: A member carries the numbers of this many of its groups.
+GROUPS_A_MEMBER = 8
 #: Shingles are counted in this many bins, whatever the size of the table.
 COUNT_BITS = 22
 #: A bin is common if more than one in so many documents has a shingle in it.
@@ -206,7 +208,9 @@ def _close(similarity: float):
 def _compare_blocks(similarity: float):
     """Pairs within blocks of groups, from different components, that may be similar.
 
-    A pair that meets in several groups is only returned from the one with the smallest number.
+    Members carry the smallest numbers of their groups. A pair that has some of them in common is
+    only returned from the smallest such group; other pairs, which share few of their groups, are
+    returned from each.
     """
     c = (1 - similarity) / (1 + similarity)
 
@@ -234,7 +238,7 @@ def _compare_blocks(similarity: float):
                 at = at[apart <= most[at]]
                 out += [(min(node[i], node[j]), max(node[i], node[j]))
                         for j, m in zip(right[at], most[at])
-                        if min(groups[i] & groups[j]) == group
+                        if min(groups[i] & groups[j], default=group) == group
                         and _differences(parities[i], parities[j]) <= m]
         return pd.DataFrame(out, columns=["a", "b"], dtype="int64")
     return run
@@ -315,10 +319,13 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80,
                      .withColumn("root", F.coalesce("root", "b")))
         split = (placed.groupBy("a").agg(F.min("root").alias("lo"), F.max("root").alias("hi"))
                  .where("lo <> hi").select("a"))
-        open_ = cut(placed.join(split, "a").join(nodes.select(
-            F.col("set_key").alias("b"), "n_shingles", "parities"), "b"))
-        groups = open_.groupBy("b").agg(F.collect_set("a").alias("groups"))
-        open_ = cut(open_.join(groups, "b"))
+        open_ = cut(placed.join(split, "a"))
+        # All groups of each member would take room in proportion to the square of their number.
+        groups = open_.groupBy("b").agg(F.slice(F.sort_array(F.collect_set("a")), 1,
+                                                GROUPS_A_MEMBER).alias("groups"))
+        about = groups.join(nodes.select(F.col("set_key").alias("b"), "n_shingles", "parities"),
+                            "b")
+        open_ = cut(open_.join(about, "b"))
         blocks = block_pairs(open_, ["a"], "b", block)
         tasks = (int(spark.conf.get("spark.sql.shuffle.partitions"))
                  + blocks.count() // ROWS_AT_ONCE)

@@ -117,6 +117,24 @@ def test_pairs_grow_with_the_members_of_a_group(spark, monkeypatch):
     assert len(pairs) == 1 and 0 < pairs[0] < 3 * len(rows)
 
 
+def test_members_carry_few_of_their_groups(spark, monkeypatch):
+    """Made-up texts that meet in many groups are compared without a list of all of them."""
+    passage = " ".join(f"w{i}" for i in range(900))
+    rows = [(i, passage + "".join(f" own{i}x{j}" for j in range(130))) for i in range(30)]
+    most, cut = [], ngram_join.cut
+
+    def seen(frame):
+        frame = cut(frame)
+        if "groups" in frame.columns:
+            most.append(frame.selectExpr("max(size(groups))", "count(distinct a)").first())
+        return frame
+
+    monkeypatch.setattr(ngram_join, "cut", seen)
+    got = similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == brute_force(rows)
+    assert len(most) == 1 and most[0][0] <= 8 < most[0][1]
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(30)] + [(7, 7)]
     links += [(None, 3), (300, 200)]
