@@ -1,7 +1,8 @@
 from example_state import T0, tables, write
 
-from strata.operators import effective
-from strata.operators.proposals import effective_setting_values
+from strata.operators import effective, proposals
+from strata.operators.proposals import effective_setting_values, quarantine
+from strata.operators.tiers import of_plans
 from strata.sources import Tables
 
 
@@ -30,3 +31,36 @@ def test_few_scopes_hold_only_overrides_of_their_clients_and_plans(spark, tmp_pa
                    (5, 1, 5): ("40", 5), (6, 2, 5): ("40", 5), (6, 20, 1): ("true", 6),
                    (6, 77, 5): ("0", 9)}
     assert held and max(held) < 10
+
+
+def test_sheets_hold_only_clients_that_they_name(spark, tmp_path, monkeypatch):
+    """500 made-up clients that no sheet names aren't looked up, and change no verdict."""
+    data = tables()
+    verdicts = lambda t: sorted(quarantine(t).select("sheet_id", "line_no", "accepted").collect())
+    want = verdicts(Tables.at(spark, write(spark, str(tmp_path / "few"), data)))
+    data["client_accounts"] += [(1000 + i, f"Elsewhere {i}", f"X{i}", True, T0) for i in range(500)]
+    held, cut = [], proposals.cut
+
+    def counted(rows):
+        rows = cut(rows)
+        if "external_client_id" in rows.columns:
+            held.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(proposals, "cut", counted)
+    assert want and verdicts(Tables.at(spark, write(spark, str(tmp_path / "in"), data))) == want
+    assert held and max(held) < 10
+
+
+def test_tiers_and_amounts_of_some_plans(spark, tmp_path):
+    """Tiers of 50 made-up plans besides those asked for are left out."""
+    data = tables()
+    data["plan_tiers"] += [(9000 + i, 9000 + i, 1, True, T0) for i in range(50)]
+    t = Tables.at(spark, write(spark, str(tmp_path / "in"), data))
+    plan = t.plan_tiers.filter("is_active").selectExpr("min(plan_id)").first()[0]
+    near = of_plans(spark.createDataFrame([(plan,), (plan,), (None,)], "plan_id long"), t)
+    tiers = near.plan_tiers.collect()
+    assert {r.plan_id for r in tiers} == {plan}
+    assert len(tiers) == t.plan_tiers.filter(f"plan_id = {plan}").count() < t.plan_tiers.count()
+    active = {r.tier_id for r in tiers if r.is_active}
+    assert {r.tier_id for r in near.tier_amounts.collect()} <= active
