@@ -2,6 +2,7 @@ from example_state import T0, tables, write
 
 from strata.operators import effective, proposals
 from strata.operators.proposals import effective_setting_values, quarantine
+from strata.operators.sequence import with_outcomes
 from strata.operators.tiers import of_plans
 from strata.sources import Tables
 
@@ -64,3 +65,13 @@ def test_tiers_and_amounts_of_some_plans(spark, tmp_path):
     assert len(tiers) == t.plan_tiers.filter(f"plan_id = {plan}").count() < t.plan_tiers.count()
     active = {r.tier_id for r in tiers if r.is_active}
     assert {r.tier_id for r in near.tier_amounts.collect()} <= active
+
+
+def test_changes_are_not_broadcast_to_find_their_outcome(spark):
+    changes = spark.range(3).selectExpr("id as detail_id", "cast(id % 2 as int) as position")
+    builds = spark.range(50_000).selectExpr("cast(id as int) as position", "'drift' as outcome")
+    found = with_outcomes(changes, builds)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BuildRight" in plan and "BuildLeft" not in plan
+    assert sorted((r.detail_id, r.outcome) for r in found.collect()) == [
+        (i, "drift") for i in range(3)]
